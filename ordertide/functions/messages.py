@@ -15,7 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import round_cents
-from ordertide.schema import MAX_AMOUNT
+from pyspark.sql import types as T
+
+from ordertide.schema import MAX_AMOUNT, ORDER_BODY_SCHEMA
 
 # Reasons a message is set aside, in the order they are tested.
 EMPTY = "empty"
@@ -29,7 +31,12 @@ EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.
 # JSON allows space, tab, carriage return and line feed around a value.
 OBJECT_START = r"^[ \t\r\n]*\{"
 
-STRING_FIELDS = ("product", "product_category", "continent")
+STRING_FIELDS = tuple(
+    f.name for f in ORDER_BODY_SCHEMA.fields if isinstance(f.dataType, T.StringType) and f.name != "event_time"
+)
+# JSON value types (as ``schema_of_variant`` names them) each declared type accepts.
+INTEGER_TYPES = ("BIGINT",)
+NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
 def _field(body: Column, name: str) -> Column:
@@ -44,18 +51,28 @@ def _absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def decode_body(value: str | Column = "value") -> Column:
-    """Decode a binary message body into a struct.
+def parse_body(value: str | Column = "value") -> Column:
+    """The body parsed into a ``VARIANT`` (null when it is not JSON)."""
+    raw = F.col(value) if isinstance(value, str) else value
+    return F.try_parse_json(raw.cast("string"))
+
+
+def decode_body(value: str | Column = "value", parsed: str | Column | None = None) -> Column:
+    """Decode a binary message body into a struct, checked against ``ORDER_BODY_SCHEMA``.
 
     The struct holds ``reason`` (null for a valid body, else one of
     ``REASONS``, the first that applies) and the six typed order fields,
-    which are only meaningful when ``reason`` is null.
+    which are only meaningful when ``reason`` is null.  Pass ``parsed``, a
+    column holding ``parse_body(value)``, to parse each body only once.
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = raw.cast("string")
-    body = F.try_parse_json(text)
+    if parsed is None:
+        body = F.try_parse_json(text)
+    else:
+        body = F.col(parsed) if isinstance(parsed, str) else parsed
 
-    fields = {name: _field(body, name) for name in ("order_id", "event_time", "amount", *STRING_FIELDS)}
+    fields = {f.name: _field(body, f.name) for f in ORDER_BODY_SCHEMA.fields}
     types = {name: _json_type(col) for name, col in fields.items()}
 
     event_text = F.try_variant_get(body, "$.event_time", "string")
@@ -73,9 +90,9 @@ def decode_body(value: str | Column = "value") -> Column:
     for col in fields.values():
         is_missing = is_missing | _absent(col)
 
-    numeric = types["amount"].startswith("DECIMAL") | types["amount"].isin("BIGINT", "DOUBLE", "FLOAT")
+    numeric = types["amount"].startswith("DECIMAL") | types["amount"].isin(*NUMBER_TYPES)
     good = (
-        (types["order_id"] == "BIGINT")
+        types["order_id"].isin(*INTEGER_TYPES)
         & (types["event_time"] == "STRING")
         & event_text.rlike(EVENT_TIME_PATTERN)
         & event_time.isNotNull()

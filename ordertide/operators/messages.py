@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.messages import decode_body
+from ordertide.functions.messages import decode_body, parse_body
 from ordertide.operators.lateness import DELAY, mark_late
 
 POSITION = ("partition", "offset", "timestamp")
@@ -17,8 +17,13 @@ DECODED = ("order_id", "event_time", "product", "product_category", "continent",
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its position, ``reason`` (null when valid) and decoded fields."""
-    return messages.select(*POSITION, decode_body("value").alias("_d")).select(*POSITION, "_d.*")
+    """Every message with its position, ``reason`` (null when valid) and decoded fields.
+
+    The body is parsed once in its own projection; Catalyst keeps that
+    projection separate because the parsed value is used many times.
+    """
+    parsed = messages.select(*POSITION, "value", parse_body("value").alias("_body"))
+    return parsed.select(*POSITION, decode_body("value", "_body").alias("_d")).select(*POSITION, "_d.*")
 
 
 def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

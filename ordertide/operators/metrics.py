@@ -14,29 +14,39 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.money import average_cents, fits_abs
 from ordertide.functions.text import products_json
-from ordertide.functions.windows import window_start
+from ordertide.functions.windows import window_bounds, window_start
 from ordertide.schema import MAX_AVERAGE, MAX_CATEGORY_CHARS, MAX_REVENUE, MAX_VOLUME, WINDOW
 
 # Relative standard deviation of the distinct-product sketches.
 SKETCH_RSD = 0.02
 
 
-def window_aggregates(orders: DataFrame, size: str = WINDOW, by=("product_category",)) -> DataFrame:
+def window_aggregates(orders: DataFrame, size: str = WINDOW, by=("product_category",),
+                      time_col: str = "event_time") -> DataFrame:
     """Unrounded metrics per window and ``by`` columns.
 
     Columns: ``window_start``, the ``by`` columns, ``revenue`` (exact sum,
     ``decimal(22,2)``), ``order_count`` (bigint), ``average`` (rounded to
-    cents, ``decimal(38,2)`` before any narrowing) and ``products`` (the
-    distinct product names).
+    cents, before any narrowing) and ``products`` (the distinct product
+    names).  Grouping is on the ``window`` struct itself, so on a stream
+    with a watermark on ``time_col`` Spark can close windows and drop their
+    state; ``window_start`` is always ``timestamp_ntz``.
     """
     return (
-        orders.groupBy(window_start("event_time", size).alias("window_start"), *by)
+        orders.groupBy(window_bounds(time_col, size).alias("_window"), *by)
         .agg(
             F.sum("amount").alias("revenue"),
             F.count(F.lit(1)).alias("order_count"),
             F.collect_set("product").alias("products"),
         )
-        .withColumn("average", average_cents(F.col("revenue"), F.col("order_count")))
+        .select(
+            F.col("_window.start").cast("timestamp_ntz").alias("window_start"),
+            *by,
+            "revenue",
+            "order_count",
+            "products",
+            average_cents(F.col("revenue"), F.col("order_count")).alias("average"),
+        )
     )
 
 

@@ -84,3 +84,16 @@ DECODED_ORDERS_SCHEMA = T.StructType(
         T.StructField("amount", T.DecimalType(12, 2)),
     ]
 )
+
+# Declared body of an order message.  ``event_time`` travels as text
+# (``YYYY-MM-DDTHH:MM:SS[.ffffff]``, UTC) and ``amount`` as a JSON number.
+ORDER_BODY_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType(), False),
+        T.StructField("event_time", T.StringType(), False),
+        T.StructField("product", T.StringType(), False),
+        T.StructField("product_category", T.StringType(), False),
+        T.StructField("continent", T.StringType(), False),
+        T.StructField("amount", T.DecimalType(12, 2), False),
+    ]
+)
