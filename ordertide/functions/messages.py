@@ -39,66 +39,78 @@ INTEGER_TYPES = ("BIGINT",)
 NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
-def _field(body: Column, name: str) -> Column:
-    return F.try_variant_get(body, f"$.{name}", "variant")
+def parse_body(value: str | Column = "value") -> Column:
+    """The body parsed into a ``VARIANT`` (null when it is not JSON)."""
+    raw = F.col(value) if isinstance(value, str) else value
+    return F.try_parse_json(raw.cast("string"))
 
 
-def _json_type(value: Column) -> Column:
-    return F.schema_of_variant(value)
+def _as_col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def _absent(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
+def body_fields(body: str | Column) -> Column:
+    """The declared fields of a parsed body as a struct of ``VARIANT`` values, in one pass.
 
+    A field is null when absent and a variant null when the JSON says ``null``.
+    """
+    spec = ", ".join(f"{f.name} variant" for f in ORDER_BODY_SCHEMA.fields)
+    return F.try_variant_get(_as_col(body), "$", f"struct<{spec}>")
 
-def parse_body(value: str | Column = "value") -> Column:
-    """The body parsed into a ``VARIANT`` (null when it is not JSON)."""
-    raw = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(raw.cast("string"))
 
+def body_values(body: str | Column) -> Column:
+    """The declared fields of a parsed body, cast to their types, in one pass.
 
-def decode_body(value: str | Column = "value", parsed: str | Column | None = None) -> Column:
+    The casts are lenient (a JSON string ``"12"`` becomes the number 12), so
+    these values only count once ``decode_body`` has checked the JSON types.
+    ``amount`` keeps 24 fractional digits for a single exact rounding.
+    """
+    typed = ", ".join(
+        f"{f.name} {'decimal(38,24)' if f.name == 'amount' else f.dataType.simpleString()}"
+        for f in ORDER_BODY_SCHEMA.fields
+    )
+    return F.try_variant_get(_as_col(body), "$", f"struct<{typed}>")
+
+
+def decode_body(value: str | Column = "value", body: str | Column | None = None,
+                fields: str | Column | None = None, values: str | Column | None = None) -> Column:
     """Decode a binary message body into a struct, checked against ``ORDER_BODY_SCHEMA``.
 
     The struct holds ``reason`` (null for a valid body, else one of
     ``REASONS``, the first that applies) and the six typed order fields,
-    which are only meaningful when ``reason`` is null.  Pass ``parsed``, a
-    column holding ``parse_body(value)``, to parse each body only once.
+    which are only meaningful when ``reason`` is null.
+
+    ``body``, ``fields`` and ``values`` may name columns already holding
+    ``parse_body``, ``body_fields`` and ``body_values``; computing them in
+    earlier projections parses and walks each body only once.
     """
-    raw = F.col(value) if isinstance(value, str) else value
+    raw = _as_col(value)
     text = raw.cast("string")
-    if parsed is None:
-        body = F.try_parse_json(text)
-    else:
-        body = F.col(parsed) if isinstance(parsed, str) else parsed
-
-    fields = {f.name: _field(body, f.name) for f in ORDER_BODY_SCHEMA.fields}
-    types = {name: _json_type(col) for name, col in fields.items()}
-
-    event_text = F.try_variant_get(body, "$.event_time", "string")
+    body = F.try_parse_json(text) if body is None else _as_col(body)
+    fields = body_fields(body) if fields is None else _as_col(fields)
+    values = body_values(body) if values is None else _as_col(values)
+
+    # JSON type of each field; absent fields give null and JSON nulls 'VOID'.
+    types = {f.name: F.coalesce(F.schema_of_variant(fields[f.name]), F.lit("VOID")) for f in ORDER_BODY_SCHEMA.fields}
+    amount = round_cents(values["amount"])
+    event_text = values["event_time"]
     event_time = event_text.try_cast("timestamp_ntz")
-    exact_amount = F.try_variant_get(body, "$.amount", "decimal(38,24)")
-    amount = round_cents(exact_amount)
 
     is_empty = raw.isNull() | (F.octet_length(raw) == 0)
-    is_malformed = (
-        ~F.is_valid_utf8(raw)
-        | body.isNull()
-        | ~text.rlike(OBJECT_START)
-    )
+    is_malformed = ~F.is_valid_utf8(raw) | body.isNull() | ~text.rlike(OBJECT_START)
     is_missing = F.lit(False)
-    for col in fields.values():
-        is_missing = is_missing | _absent(col)
+    for t in types.values():
+        is_missing = is_missing | (t == "VOID")
 
     numeric = types["amount"].startswith("DECIMAL") | types["amount"].isin(*NUMBER_TYPES)
+    fits = F.abs(amount) <= F.lit(Decimal(MAX_AMOUNT))
     good = (
         types["order_id"].isin(*INTEGER_TYPES)
         & (types["event_time"] == "STRING")
         & event_text.rlike(EVENT_TIME_PATTERN)
         & event_time.isNotNull()
         & numeric
-        & amount.isNotNull()
-        & (F.abs(amount) <= F.lit(Decimal(MAX_AMOUNT)))
+        & fits
     )
     for name in STRING_FIELDS:
         good = good & (types[name] == "STRING")
@@ -111,8 +123,8 @@ def decode_body(value: str | Column = "value", parsed: str | Column | None = Non
     )
     return F.struct(
         reason.alias("reason"),
-        F.try_variant_get(body, "$.order_id", "bigint").alias("order_id"),
+        values["order_id"].alias("order_id"),
         event_time.alias("event_time"),
-        *[F.try_variant_get(body, f"$.{name}", "string").alias(name) for name in STRING_FIELDS],
-        F.when(F.abs(amount) <= F.lit(Decimal(MAX_AMOUNT)), amount).cast("decimal(12,2)").alias("amount"),
+        *[values[name].alias(name) for name in STRING_FIELDS],
+        F.when(fits, amount).cast("decimal(12,2)").alias("amount"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.messages import decode_body, parse_body
+from ordertide.functions.messages import body_fields, body_values, decode_body, parse_body
 from ordertide.operators.lateness import DELAY, mark_late
 
 POSITION = ("partition", "offset", "timestamp")
@@ -19,11 +19,18 @@ DECODED = ("order_id", "event_time", "product", "product_category", "continent",
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its position, ``reason`` (null when valid) and decoded fields.
 
-    The body is parsed once in its own projection; Catalyst keeps that
-    projection separate because the parsed value is used many times.
+    Each body is parsed once and walked twice (once for the JSON types of
+    the fields, once for their values), each step in its own projection;
+    Catalyst keeps those projections apart because their results are used
+    many times.
     """
     parsed = messages.select(*POSITION, "value", parse_body("value").alias("_body"))
-    return parsed.select(*POSITION, decode_body("value", "_body").alias("_d")).select(*POSITION, "_d.*")
+    walked = parsed.select(
+        *POSITION, "value", "_body", body_fields("_body").alias("_fields"), body_values("_body").alias("_values")
+    )
+    return walked.select(*POSITION, decode_body("value", "_body", "_fields", "_values").alias("_d")).select(
+        *POSITION, "_d.*"
+    )
 
 
 def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -45,7 +45,7 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_order_messages(spark, tables.table_path(folder, "order_messages"))
+    return tables.spread(tables.read_order_messages(spark, tables.table_path(folder, "order_messages")))
 
 
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
