@@ -22,15 +22,18 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Each body is parsed once and walked twice (once for the JSON types of
     the fields, once for their values), each step in its own projection;
     Catalyst keeps those projections apart because their results are used
-    many times.
+    many times.  The decoded row leaves through a one-element ``inline``:
+    a later filter on ``reason`` cannot be pushed below a generator, while
+    through plain projections Catalyst would copy the whole decode into the
+    scan's filter and run it twice per message.
     """
     parsed = messages.select(*POSITION, "value", parse_body("value").alias("_body"))
     walked = parsed.select(
         *POSITION, "value", "_body", body_fields("_body").alias("_fields"), body_values("_body").alias("_values")
     )
-    return walked.select(*POSITION, decode_body("value", "_body", "_fields", "_values").alias("_d")).select(
-        *POSITION, "_d.*"
-    )
+    decoded = decode_body("value", "_body", "_fields", "_values")
+    row = F.struct(*POSITION, *[decoded[c].alias(c) for c in ("reason", *DECODED)])
+    return walked.select(F.inline(F.array(row)))
 
 
 def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
