@@ -17,8 +17,9 @@ from ordertide.functions.text import products_json
 from ordertide.functions.windows import window_bounds, window_start
 from ordertide.schema import MAX_AVERAGE, MAX_CATEGORY_CHARS, MAX_REVENUE, MAX_VOLUME, WINDOW
 
-# Relative standard deviation of the distinct-product sketches.
-SKETCH_RSD = 0.02
+# Size of the distinct-product sketches: 2**12 HLL slots, about 1.6% standard error,
+# at most a few kilobytes per group.
+SKETCH_LG_K = 12
 
 
 def window_aggregates(orders: DataFrame, size: str = WINDOW, by=("product_category",),
@@ -177,12 +178,22 @@ def unique_products_by_window(orders: DataFrame, size: str = WINDOW) -> DataFram
     )
 
 
-def approx_unique_products(orders: DataFrame, size: str = WINDOW, by=(), rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated distinct products per window (and ``by`` columns).
+def product_sketches(orders: DataFrame, size: str = WINDOW, by=(), lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """A mergeable HLL sketch of the product names per window (and ``by`` columns).
 
-    A HyperLogLog++ sketch of fixed size per group keeps aggregation and
-    streaming state bounded however many products a window holds.
+    The sketch (Apache DataSketches HLL) has a fixed upper size however many
+    products a window holds, so aggregation and streaming state stay
+    bounded; while a group is small it keeps exact hash coupons, so small
+    counts come out exact.  Sketches of several windows merge with
+    ``hll_union_agg`` into coarser rollups without rereading orders.
     """
     return orders.groupBy(window_start("event_time", size).alias("window_start"), *by).agg(
-        F.approx_count_distinct("product", rsd).cast("double").alias("approx_unique_products")
+        F.hll_sketch_agg("product", lg_k).alias("product_sketch")
+    )
+
+
+def approx_unique_products(orders: DataFrame, size: str = WINDOW, by=(), lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct products per window (and ``by`` columns), from ``product_sketches``."""
+    return product_sketches(orders, size, by, lg_k).select(
+        "window_start", *by, F.hll_sketch_estimate("product_sketch").cast("double").alias("approx_unique_products")
     )
