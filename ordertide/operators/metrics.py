@@ -197,3 +197,16 @@ def approx_unique_products(orders: DataFrame, size: str = WINDOW, by=(), lg_k: i
     return product_sketches(orders, size, by, lg_k).select(
         "window_start", *by, F.hll_sketch_estimate("product_sketch").cast("double").alias("approx_unique_products")
     )
+
+
+def rollup_unique_products(sketches: DataFrame, size: str, by=()) -> DataFrame:
+    """Estimated distinct products over coarser windows, merged from finer ``product_sketches``.
+
+    Merging sketches reads one small sketch per fine window instead of the
+    orders again, and stays bounded however many products there are.
+    """
+    return (
+        sketches.groupBy(window_start("window_start", size).alias("window_start"), *by)
+        .agg(F.hll_union_agg("product_sketch").alias("_s"))
+        .select("window_start", *by, F.hll_sketch_estimate("_s").cast("double").alias("approx_unique_products"))
+    )

@@ -153,6 +153,32 @@ def hourly_category_totals(metrics: DataFrame) -> DataFrame:
     return _totals(rows, ["hour_start", "product_category"])
 
 
+def daily_category_totals(metrics: DataFrame) -> DataFrame:
+    """The stored 30-second rows rolled up to UTC days per category."""
+    rows = keyed(metrics).withColumn("day", F.to_date("window_start"))
+    return _totals(rows, ["day", "product_category"])
+
+
+def metrics_freshness(metrics: DataFrame) -> DataFrame:
+    """Per window date: stored rows, the latest window and load time, and how far loads lag behind.
+
+    ``load_lag_seconds`` is the newest ``loaded_at`` minus the end of the
+    newest window of that date (negative when loads ran ahead of the data,
+    null when no row of the date has a load time).
+    """
+    rows = metrics.where(F.col("window_start").isNotNull()).withColumn("window_date", F.to_date("window_start"))
+    agg = rows.groupBy("window_date").agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.max("window_start").alias("latest_window_start"),
+        F.max("loaded_at").alias("latest_loaded_at"),
+        F.sum(F.col("loaded_at").isNull().cast("int")).cast("bigint").alias("rows_without_load_time"),
+    )
+    lag = F.unix_micros(F.col("latest_loaded_at").cast("timestamp")) - F.unix_micros(
+        F.col("latest_window_start").cast("timestamp")
+    ) - F.lit(30_000_000)
+    return agg.withColumn("load_lag_seconds", (lag / 1_000_000).cast("decimal(20,6)"))
+
+
 def reconcile_metrics(stored: DataFrame, computed: DataFrame) -> DataFrame:
     """Keys where the stored table disagrees with recomputed metrics.
 

@@ -158,6 +158,16 @@ def windows_needing_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.windows_needing_backfill(_orders(spark, folder))
 
 
+def late_order_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour: orders and revenue, and the part a 60-second watermark would drop."""
+    return lateness.late_order_share(_orders(spark, folder))
+
+
+def hourly_unique_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct products per hour, merged from the 30-second sketches."""
+    return metrics.rollup_unique_products(metrics.product_sketches(_orders(spark, folder)), "1 hour")
+
+
 def reconcile_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Keys where the stored table disagrees with metrics recomputed from the archive."""
     return stored.reconcile_metrics(_stored(spark, folder), window_metrics(spark, folder))
@@ -253,3 +263,13 @@ def category_totals_between(spark: SparkSession, folder: str, start: datetime =
 def hourly_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly revenue and orders per category from the stored rows."""
     return stored.hourly_category_totals(_stored(spark, folder))
+
+
+def daily_category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue and orders per category from the stored rows."""
+    return stored.daily_category_totals(_stored(spark, folder))
+
+
+def metrics_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window date: stored rows, newest window and load time, and the load lag."""
+    return stored.metrics_freshness(_stored(spark, folder))

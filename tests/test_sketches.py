@@ -39,3 +39,13 @@ def test_large_groups_and_merged_sketches(spark):
 def test_small_groups_are_exact(spark):
     df = events(spark, [(i, at("00:00:01"), f"p{i % 3}", "c", "X", "1.00") for i in range(9)])
     assert [r.approx_unique_products for r in metrics.approx_unique_products(df).collect()] == [3.0]
+
+
+def test_hourly_rollup_of_sketches(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    orders = warehouse.dedupe_orders(spark, folder)
+    exact = {r.h: r.n for r in orders.groupBy(F.window("event_time", "1 hour").start.alias("h"))
+             .agg(F.count_distinct("product").alias("n")).collect()}
+    approx = {r.window_start: r.approx_unique_products for r in warehouse.hourly_unique_products(spark, folder).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[k] - v) <= 0.1 * v for k, v in exact.items())
