@@ -81,9 +81,13 @@ def conform_metrics(aggregates: DataFrame) -> DataFrame:
     )
 
 
-def split_window_metrics(orders: DataFrame, size: str = WINDOW) -> tuple[DataFrame, DataFrame]:
-    """``(metrics, rejected)`` from one aggregation: rows that fit the table, and those that do not."""
-    checked = window_aggregates(orders, size).withColumn("reasons", metric_violations())
+def check_metrics(aggregates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejected)`` of ``window_aggregates`` output, checked before any narrowing cast.
+
+    ``valid`` is conformed to the table's types (casts cannot overflow);
+    ``rejected`` keeps the unrounded values with sorted reasons.
+    """
+    checked = aggregates.withColumn("reasons", metric_violations())
     good = conform_metrics(checked.where(F.size("reasons") == 0))
     bad = checked.where(F.size("reasons") > 0).select(
         "window_start",
@@ -96,6 +100,11 @@ def split_window_metrics(orders: DataFrame, size: str = WINDOW) -> tuple[DataFra
     return good, bad
 
 
+def split_window_metrics(orders: DataFrame, size: str = WINDOW) -> tuple[DataFrame, DataFrame]:
+    """``(metrics, rejected)`` from one aggregation: rows that fit the table, and those that do not."""
+    return check_metrics(window_aggregates(orders, size))
+
+
 def window_metrics(orders: DataFrame, size: str = WINDOW) -> DataFrame:
     """Revenue, average order value, order count and distinct products per window and category.
 

@@ -13,6 +13,7 @@ from ordertide.streaming.jobs import (
     start_metrics_stream,
     start_metrics_stream_jdbc,
     start_unique_products_stream,
+    with_lateness,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "start_metrics_stream",
     "start_metrics_stream_jdbc",
     "start_unique_products_stream",
+    "with_lateness",
 ]
