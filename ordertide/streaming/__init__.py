@@ -6,6 +6,7 @@ aggregates and the same metrics-table sinks, applied to each micro-batch.
 
 from ordertide.streaming.jobs import (
     counted_order_stream,
+    read_archive_stream,
     read_order_stream,
     start_archive,
     start_continent_volume_stream,
@@ -18,6 +19,7 @@ from ordertide.streaming.jobs import (
 
 __all__ = [
     "counted_order_stream",
+    "read_archive_stream",
     "read_order_stream",
     "start_archive",
     "start_continent_volume_stream",
