@@ -21,3 +21,12 @@ def window_start(ts: str | Column, size: str = WINDOW) -> Column:
 def window_bounds(ts: str | Column, size: str = WINDOW) -> Column:
     """The ``window`` struct (``start``, ``end``); the window is ``[start, end)``."""
     return F.window(ts, size)
+
+
+def wall_time(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime``, independent of any time zone.
+
+    ``F.lit(datetime)`` makes an instant through the Python and session time
+    zones; going through the ISO text keeps the wall time exactly.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.money import average_cents
 from ordertide.functions.text import canonical_products_json, is_canonical_products
+from ordertide.functions.windows import wall_time
 from ordertide.schema import MAX_CATEGORY_CHARS, METRICS_COLUMNS, METRICS_KEY, METRICS_VALUES
 
 REQUIRED = METRICS_KEY + METRICS_VALUES
@@ -122,13 +123,13 @@ def metrics_for_category(metrics: DataFrame, *categories: str) -> DataFrame:
 def metrics_between(metrics: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Stored rows whose window starts in ``[start, end)``; pushed into the scan."""
     ws = F.col("window_start")
-    return metrics.where((ws >= F.lit(start).cast("timestamp_ntz")) & (ws < F.lit(end).cast("timestamp_ntz")))
+    return metrics.where((ws >= wall_time(start)) & (ws < wall_time(end)))
 
 
 def metrics_at(metrics: DataFrame, window_start: datetime, category: str) -> DataFrame:
     """Every stored copy of one key."""
     return metrics.where(
-        (F.col("window_start") == F.lit(window_start).cast("timestamp_ntz"))
+        (F.col("window_start") == wall_time(window_start))
         & (F.col("product_category") == F.lit(category))
     )
 
@@ -173,9 +174,7 @@ def metrics_freshness(metrics: DataFrame) -> DataFrame:
         F.max("loaded_at").alias("latest_loaded_at"),
         F.sum(F.col("loaded_at").isNull().cast("int")).cast("bigint").alias("rows_without_load_time"),
     )
-    lag = F.unix_micros(F.col("latest_loaded_at").cast("timestamp")) - F.unix_micros(
-        F.col("latest_window_start").cast("timestamp")
-    ) - F.lit(30_000_000)
+    lag = F.expr("timestampdiff(MICROSECOND, latest_window_start, latest_loaded_at)") - F.lit(30_000_000)
     return agg.withColumn("load_lag_seconds", (lag / 1_000_000).cast("decimal(20,6)"))
 
 

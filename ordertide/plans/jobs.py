@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.windows import window_start
+from ordertide.functions.windows import wall_time, window_start
 from ordertide.operators.lateness import DELAY, windows_needing_backfill
 from ordertide.operators.messages import dedupe_order_messages, split_messages
 from ordertide.operators.metrics import conform_metrics, metric_violations, window_aggregates, window_metrics
@@ -40,8 +40,8 @@ def orders_in_range(events: DataFrame, start: datetime, end: datetime, size: str
     their rows are deduplicated: the work grows with the range, and the
     semi-join becomes a broadcast when AQE measures the id set as small.
     """
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = wall_time(start)
+    hi = wall_time(end)
     # A window starting before ``end`` may hold times up to one window length past it.
     candidates = (
         events.where((F.col("event_time") >= lo) & (F.col("event_time") < hi + F.expr(f"INTERVAL {size}")))
