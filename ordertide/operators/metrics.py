@@ -219,3 +219,26 @@ def rollup_unique_products(sketches: DataFrame, size: str, by=()) -> DataFrame:
         .agg(F.hll_union_agg("product_sketch").alias("_s"))
         .select("window_start", *by, F.hll_sketch_estimate("_s").cast("double").alias("approx_unique_products"))
     )
+
+
+def category_variants(orders: DataFrame, size: str = WINDOW) -> DataFrame:
+    """Per window, categories that differ only in letter case or outer spaces.
+
+    Producers that send ``Electronics``, ``electronics `` and ``ELECTRONICS``
+    split one category's metrics over several keys; this lists each such
+    family with its spellings (sorted), their number and the orders they
+    hold.  Grouping is on the folded name, one shuffle with partial sets.
+    """
+    folded = F.lower(F.trim(F.col("product_category")))
+    return (
+        orders.groupBy(window_start("event_time", size).alias("window_start"), folded.alias("folded_category"))
+        .agg(F.collect_set("product_category").alias("_v"), F.count(F.lit(1)).alias("orders"))
+        .where(F.size("_v") > 1)
+        .select(
+            "window_start",
+            "folded_category",
+            F.array_sort("_v").alias("variants"),
+            F.size("_v").cast("int").alias("variant_count"),
+            "orders",
+        )
+    )

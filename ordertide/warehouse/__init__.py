@@ -158,6 +158,11 @@ def windows_needing_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.windows_needing_backfill(_orders(spark, folder))
 
 
+def category_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window, categories that differ only in case or outer spaces, with their spellings."""
+    return metrics.category_variants(_orders(spark, folder))
+
+
 def late_order_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: orders and revenue, and the part a 60-second watermark would drop."""
     return lateness.late_order_share(_orders(spark, folder))

@@ -124,3 +124,16 @@ def test_unique_products_by_window_and_sketch(spark):
 def test_five_minute_windows(spark):
     got = rows(metrics.window_metrics(golden_events(spark), "5 minutes"))
     assert [(r[0], r[1], r[4]) for r in got] == [(at("00:00:00"), "office", 5), (at("00:00:00"), "toys", 3)]
+
+
+def test_category_variants(spark):
+    df = events(spark, [
+        (1, at("00:00:01"), "a", "Electronics", "X", "1.00"),
+        (2, at("00:00:02"), "a", "electronics ", "X", "1.00"),
+        (3, at("00:00:03"), "a", " ELECTRONICS", "X", "1.00"),
+        (4, at("00:00:04"), "a", "Electronics", "X", "1.00"),
+        (5, at("00:00:05"), "a", "Toys", "X", "1.00"),
+        (6, at("00:00:40"), "a", "electronics", "X", "1.00"),
+    ])
+    got = [tuple(r) for r in metrics.category_variants(df).collect()]
+    assert got == [(at("00:00:00"), "electronics", [" ELECTRONICS", "Electronics", "electronics "], 3, 4)]
