@@ -1,6 +1,13 @@
 """DataFrame-to-DataFrame operators over orders, messages and stored metrics."""
 
-from ordertide.operators.lateness import late_orders, on_time_orders, preceding_max, windows_needing_backfill
+from ordertide.operators.lateness import (
+    late_order_share,
+    late_orders,
+    mark_late,
+    on_time_orders,
+    preceding_max,
+    windows_needing_backfill,
+)
 from ordertide.operators.messages import (
     decode_order_messages,
     dedupe_order_messages,
@@ -13,10 +20,15 @@ from ordertide.operators.messages import (
 from ordertide.operators.metrics import (
     approx_unique_products,
     avg_order_value,
+    category_variants,
+    check_metrics,
     check_window_metrics,
+    conform_metrics,
     order_volume,
     order_volume_by_continent,
+    product_sketches,
     revenue_by_category,
+    rollup_unique_products,
     unique_products,
     unique_products_by_window,
     window_aggregates,
@@ -26,6 +38,7 @@ from ordertide.operators.orders import assign_window, dedupe_orders, rejected_or
 from ordertide.operators.stored import (
     category_totals_between,
     check_stored_metrics,
+    daily_category_totals,
     dedupe_stored_metrics,
     duplicate_metric_keys,
     hourly_category_totals,
@@ -33,38 +46,45 @@ from ordertide.operators.stored import (
     metrics_at,
     metrics_between,
     metrics_for_category,
+    metrics_freshness,
     reconcile_metrics,
 )
 
 __all__ = [
     "approx_unique_products",
-    "assign_window",
     "avg_order_value",
     "category_totals_between",
+    "category_variants",
+    "check_metrics",
     "check_stored_metrics",
     "check_window_metrics",
+    "conform_metrics",
+    "daily_category_totals",
     "decode_order_messages",
     "dedupe_order_messages",
-    "dedupe_orders",
     "dedupe_stored_metrics",
     "duplicate_metric_keys",
     "hourly_category_totals",
     "inconsistent_stored_metrics",
     "late_order_messages",
+    "late_order_share",
     "late_orders",
+    "mark_late",
     "metrics_at",
     "metrics_between",
     "metrics_for_category",
+    "metrics_freshness",
     "on_time_orders",
     "order_volume",
     "order_volume_by_continent",
     "preceding_max",
+    "product_sketches",
     "reconcile_metrics",
     "redelivered_orders",
     "rejected_message_counts",
-    "rejected_order_events",
     "rejected_order_messages",
     "revenue_by_category",
+    "rollup_unique_products",
     "split_messages",
     "unique_products",
     "unique_products_by_window",
