@@ -5,17 +5,23 @@ expressions run inside the JVM and can be reused unchanged on a streaming
 DataFrame.
 """
 
+from ordertide.functions.messages import body_fields, body_values, decode_body, parse_body
 from ordertide.functions.money import average_cents, fits_abs, round_cents
 from ordertide.functions.text import canonical_products_json, is_canonical_products, products_json
-from ordertide.functions.windows import window_bounds, window_start
+from ordertide.functions.windows import wall_time, window_bounds, window_start
 
 __all__ = [
     "average_cents",
+    "body_fields",
+    "body_values",
     "canonical_products_json",
+    "decode_body",
     "fits_abs",
     "is_canonical_products",
+    "parse_body",
     "products_json",
     "round_cents",
+    "wall_time",
     "window_bounds",
     "window_start",
 ]
