@@ -89,17 +89,20 @@ def load_metrics_from_messages(spark: SparkSession, messages: DataFrame, table:
     """Compute window metrics from all order messages and upsert them into ``table``.
 
     Invalid messages go to ``rejected_messages_path`` and groups that break
-    the table's limits to ``rejected_groups_path`` (both Parquet, replaced on
-    each run), each with its reasons.  Stored rows of written keys are
+    the table's limits to ``rejected_groups_path`` (both Parquet, appended
+    with ``quarantined_at``, the run's load time), each with its reasons.  Stored rows of written keys are
     replaced; all other rows stay.  Returns the rows written.
     """
     orders, rejected = split_messages(messages)
+    stamp = wall_time(loaded_at) if loaded_at is not None else F.localtimestamp()
     if rejected_messages_path:
-        rejected.write.mode("overwrite").parquet(rejected_messages_path)
+        rejected.withColumn("quarantined_at", stamp).write.mode("append").parquet(rejected_messages_path)
     checked = window_aggregates(dedupe_order_messages(orders), size).withColumn("reasons", metric_violations())
     checked = checked.checkpoint()
     if rejected_groups_path:
-        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(rejected_groups_path)
+        checked.where(F.size("reasons") > 0).drop("products").withColumn("quarantined_at", stamp).write.mode(
+            "append"
+        ).parquet(rejected_groups_path)
     new_rows = stamp_loaded_at(conform_metrics(checked.where(F.size("reasons") == 0)), loaded_at)
     replace_keys(spark, table, new_rows)
     return new_rows
