@@ -6,6 +6,7 @@ aggregates and the same metrics-table sinks, applied to each micro-batch.
 
 from ordertide.streaming.jobs import (
     counted_order_stream,
+    progress_frame,
     read_archive_stream,
     read_order_stream,
     start_archive,
@@ -19,6 +20,7 @@ from ordertide.streaming.jobs import (
 
 __all__ = [
     "counted_order_stream",
+    "progress_frame",
     "read_archive_stream",
     "read_order_stream",
     "start_archive",
