@@ -24,11 +24,21 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+#: 0: white space and non-ASCII bytes, 1: ASCII letters, 2: apostrophe, 3: other ASCII characters.
+_KINDS = np.array([0 if b > 127 or b in WHITE_SPACE else 1 if chr(b).isalpha() else 2 if b == 39 else 3 for b in range(256)], np.int8)
+_CUTS = np.isin(np.arange(16), [1 * 4 + 2, 1 * 4 + 3, 3 * 4 + 1])
+
+
 class Words(NamedTuple):
-    """Words of a block of texts: their hashes, and for text ``t`` words ``first[t]:first[t + 1]``."""
+    """Words of a block of texts: their hashes, and for text ``t`` words ``first[t]:first[t + 1]``.
+
+    ``begins`` and ``ends`` are the words' places in the block, if they were asked for.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    begins: np.ndarray | None = None
+    ends: np.ndarray | None = None
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -74,20 +84,31 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> Words:
-    """Hash every word of a block, ignoring ASCII case; words are runs without separator bytes."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE, spans: bool = False) -> Words:
+    """Hash every word of a block, ignoring ASCII case; words are runs without separator bytes.
+
+    With ``spans``, words are also cut where ASCII letters meet other ASCII characters, but not after
+    an apostrophe, and their places are returned.
+    """
     n = len(data)
     if not n:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
+        none = np.zeros(0, np.int64)
+        return Words(none.view(np.uint64), np.zeros(len(offsets), np.int64), none, none)
     inside = np.ones(256, bool)
     inside[np.frombuffer(separators, np.uint8)] = False
     word = inside[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
+    if spans:
+        kind = _KINDS[data]
+        cut = _CUTS[kind[:-1] * 4 + kind[1:]]
+        begins[1:] |= cut
     edges = offsets[:-1][offsets[:-1] < n]
     begins[edges] = word[edges]
     ends = word.copy()
     ends[:-1] &= ~word[1:]
+    if spans:
+        ends[:-1] |= cut
     last = offsets[1:][offsets[1:] > 0] - 1
     ends[last] = word[last]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
@@ -95,7 +116,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE
     prefix = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_values(separators)[data] * _powers(size, _BASE)[:n], out=prefix[1:])
     hashes = mix((prefix[ends] - prefix[begins]) * _powers(size, _BASE_INVERSE)[begins])
-    return Words(hashes, np.searchsorted(begins, offsets))
+    return Words(hashes, np.searchsorted(begins, offsets), *((begins, ends) if spans else ()))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -114,7 +135,7 @@ def shingle_hashes(words: Words, size: int, short: bool = True) -> Words:
 
     With ``short``, a text of fewer words gives its whole sequence as one shingle.
     """
-    hashes, first = words
+    hashes, first = words.hashes, words.first
     counts = np.diff(first)
     n = len(hashes)
     rolled = hashes.copy()
