@@ -74,7 +74,7 @@ def signatures(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
         for batch in batches:
             counts, keys, banded, packed = [], [], [], []
             for _, data, offsets in blocks(batch.column("text")):
-                hashes, first = shingle_hashes(word_hashes(data, offsets), shingle)
+                hashes, first, *_ = shingle_hashes(word_hashes(data, offsets), shingle)
                 sets = [distinct(hashes[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
                 sizes = np.array([len(x) for x in sets])
                 counts.append(sizes)
@@ -109,7 +109,7 @@ def verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     def shingles(texts: pa.Array) -> list[np.ndarray]:
         out = []
         for _, data, offsets in blocks(texts):
-            hashes, first = shingle_hashes(word_hashes(data, offsets), shingle)
+            hashes, first, *_ = shingle_hashes(word_hashes(data, offsets), shingle)
             out += [distinct(hashes[i:j]) for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
         return out
 
