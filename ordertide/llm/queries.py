@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import decontamination, licenses, line_dedup, packing, quality, secrets, urls
+from ordertide.llm import decontamination, licenses, line_dedup, packing, quality, secrets, substring_dedup, urls
 from ordertide.llm.near_duplicates import near_duplicates
 from ordertide.llm.scratch import materialize
 
@@ -95,6 +95,13 @@ def deduped_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.dedupe_lines(_table(spark, folder, "documents"))
 
 
+def deduped_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of ``documents`` without 50-byte strings of earlier ones: sizes and a digest."""
+    found = substring_dedup.dedupe_substrings(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` on three-word shingles with a similarity of 0.85."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
