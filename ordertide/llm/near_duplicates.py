@@ -34,8 +34,8 @@ from ordertide.llm.words import blocks, distinct, mix, shingle_hashes, word_hash
 ROWS_PER_BAND = 6
 MISS_PROBABILITY = 1e-6
 LEADER_ROUNDS = 2
-#: Bands' worth of minima in the signatures of documents that are compared pair by pair.
-LONG_SIGNATURE = 170
+#: Words of 64 one-bit minima in the signatures of documents that are compared pair by pair.
+LONG_SIGNATURE = 36
 
 #: Minima kept per signature word: seven bits each, a spare bit between them, the top byte free.
 _LANES = 7
@@ -59,6 +59,36 @@ def alike(percent: int, bands: int) -> str:
     return f"{' + '.join(counts)} <= {differ_at_most}"
 
 
+def closely_alike(percent: int) -> str:
+    """The same on signatures of one-bit minima, of which half the different ones are equal by chance."""
+    n, p = LONG_SIGNATURE * 64, (1 - percent / 100) / 2
+    differ_at_most = math.ceil(n * p + 5 * math.sqrt(n * p * (1 - p)))
+    counts = (f"bit_count(minima[{i}] ^ minima_a[{i}])" for i in range(LONG_SIGNATURE))
+    return f"{' + '.join(counts)} <= {differ_at_most}"
+
+
+def long_signatures(docs: DataFrame, shingle: int) -> DataFrame:
+    """Per document with shingles: the lowest bit of many minima, 64 to a number."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = LONG_SIGNATURE * 64
+        rng = np.random.default_rng(13)
+        factors = rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        shifts = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        for batch in batches:
+            out = []
+            for _, data, offsets in blocks(batch.column("text")):
+                hashes, first, *_ = shingle_hashes(word_hashes(data, offsets), shingle)
+                low = np.zeros((len(offsets) - 1, LONG_SIGNATURE), np.uint64)
+                for i in range(n):
+                    least = mix(np.minimum.reduceat(hashes * factors[i] + shifts[i], first[:-1]))
+                    low[:, i // 64] |= (least & np.uint64(1)) << np.uint64(i % 64)
+                out += list(low.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.list_(pa.int64()))], names=["doc_id", "minima"])
+
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, minima array<long>")
+
+
 def signatures(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
     """Per document: size and digest of its shingle set, a key per band, and seven bits per minimum."""
     words = bands * ROWS_PER_BAND // _LANES
@@ -176,7 +206,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     full = signed.where("n_shingles > 0")
     classes = full.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     reps = full.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    banded = reps.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("band"))
+    banded = reps.select(F.col("doc_id").alias("rep"), F.posexplode("bands").alias("nth", "band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("c")).where("c > 1").select("band")
     members = banded.join(shared, "band").join(reps.select(F.col("doc_id").alias("rep"), F.col("n_shingles").alias("n"), "minima"), "rep")
     members = materialize(members, "buckets")
@@ -191,17 +221,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         labelled = members.join(labels, "rep")
         other = labelled.select("band", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("minima").alias("minima_a"), F.col("component").alias("c_a"))
         if round_ < LEADER_ROUNDS:
-            order = F.col("a") if round_ == 0 else F.xxhash64("a", F.lit(round_))
+            order = F.col("a") if round_ == 0 else F.xxhash64("a", "band", F.lit(round_))
             leaders = other.groupBy("band").agg(F.min(F.struct(order.alias("o"), "a", "n_a", "minima_a", "c_a")).alias("l"))
             pairs = labelled.join(leaders.select("band", "l.*"), "band").where(f"c_a <> component AND {fits} AND {alike(percent, bands)}")
         else:
             mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-            open_ = labelled.join(mixed, "band").select("band", "rep", "n", "component")
+            open_ = labelled.join(mixed, "band").select("band", "nth", "rep", "n", "component")
             open_texts = texts.join(open_.select(F.col("rep").alias("doc_id")).distinct(), "doc_id")
-            longer = signatures(open_texts, shingle, LONG_SIGNATURE).select(F.col("doc_id").alias("rep"), "minima")
-            open_ = materialize(open_.join(longer, "rep"), "open")
-            other = open_.select("band", *(F.col(c).alias(f"{c}_a") for c in ("rep", "n", "minima", "component")))
-            pairs = open_.join(other, "band").where(f"component_a < component AND {fits} AND {alike(percent, LONG_SIGNATURE)}")
+            longer = long_signatures(open_texts, shingle).withColumnRenamed("doc_id", "rep")
+            own = reps.select(F.col("doc_id").alias("rep"), "bands")
+            open_ = materialize(open_.join(longer, "rep").join(own, "rep"), "open")
+            other = open_.select("band", *(F.col(c).alias(f"{c}_a") for c in ("rep", "n", "minima", "component", "bands")))
+            # A pair that shares several buckets is compared in the first of them only.
+            once = "nth = array_position(zip_with(bands, bands_a, (x, y) -> x = y), true) - 1"
+            pairs = open_.join(other, "band").where(f"component_a < component AND {fits} AND {closely_alike(percent)} AND {once}")
             pairs = pairs.withColumnRenamed("rep_a", "a")
         pairs = materialize(pairs.select("a", F.col("rep").alias("b")).distinct(), "pairs")
         if pairs.isEmpty():
