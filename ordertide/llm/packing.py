@@ -26,7 +26,7 @@ from ordertide.llm.words import blocks, word_hashes
 #: Pieces that one task packs.
 PIECES_PER_TASK = 50_000
 #: Distinct words whose ids a Python worker remembers at most; then it starts anew.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 
 _PIECES = "piece int, start long, length long, ids binary"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm import decontamination, licenses, line_dedup, packing, quality, secrets, substring_dedup, urls
 from ordertide.llm.near_duplicates import near_duplicates
-from ordertide.llm.scratch import materialize
+from ordertide.llm.scratch import materialize, read_texts
 
 #: Which addresses to take or leave, whatever their labels say: (verdict, host, path prefix).
 URL_RULES = [
@@ -20,7 +20,7 @@ URL_RULES = [
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return read_texts(spark, f"{folder}/{name}.parquet")
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate tables on the cluster's shared checkpoint folder.
+"""Intermediate tables on the cluster's shared checkpoint folder, and batches fit for long texts.
 
 Tasks reread such a table after an executor is lost, instead of recomputing its lineage.
 """
@@ -15,6 +15,21 @@ from ordertide.session import scratch_path
 _made: list[tuple[SparkSession, str]] = []
 
 
+#: Spark's own number of rows per Arrow batch is made for numbers; with texts it takes gigabytes.
+TEXT_ROWS = 500
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table with texts, and keep Arrow batches of this session small from now on.
+
+    A number of rows per batch that the session has chosen itself, other than Spark's default, stays.
+    """
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, TEXT_ROWS)
+    return spark.read.parquet(path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and return a reader of it."""
     spark = df.sparkSession
