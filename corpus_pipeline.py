@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ordertide.llm import decontamination, line_dedup, quality
 from ordertide.llm.near_duplicates import near_duplicates
 from ordertide.llm.queries import packed_places
-from ordertide.llm.scratch import materialize
+from ordertide.llm.scratch import materialize, read_texts
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
+    good = read_texts(spark, f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
     model = quality.train(docs.join(good, "doc_id", "left_semi"), docs)
     return quality.score_quality(docs, model).where("score >= 0.7").select(*docs.columns)
 
@@ -32,7 +32,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    benchmark = read_texts(spark, f"{folder}/benchmark.parquet")
     leaks = materialize(decontamination.contaminated(docs, benchmark).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to ``documents`` of ``folder``; each result is stored before the next stage reads it."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = read_texts(spark, f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
