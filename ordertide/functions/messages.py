@@ -26,8 +26,8 @@ MISSING_FIELD = "missing_field"
 BAD_VALUE = "bad_value"
 REASONS = (EMPTY, MALFORMED, MISSING_FIELD, BAD_VALUE)
 
-# YYYY-MM-DDTHH:MM:SS with an optional fraction of one to six digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# YYYY-MM-DDTHH:MM:SS with an optional fraction of one to six digits; there is no year 0.
+EVENT_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # JSON allows space, tab, carriage return and line feed around a value.
 OBJECT_START = r"^[ \t\r\n]*\{"
 
@@ -40,9 +40,14 @@ NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
 def parse_body(value: str | Column = "value") -> Column:
-    """The body parsed into a ``VARIANT`` (null when it is not JSON)."""
+    """The body parsed into a ``VARIANT`` (null when it does not begin with JSON).
+
+    Spark's parser ignores what follows the first value.  So the body is parsed as the first element of an
+    array that ends with a hash of the body: with anything more in the body, the second element is not that hash.
+    A field name that occurs twice in one object makes the body malformed.
+    """
     raw = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(raw.cast("string"))
+    return F.try_parse_json(F.concat(F.lit("["), raw.cast("string"), F.lit(","), F.xxhash64(raw).cast("string"), F.lit("]")))
 
 
 def _as_col(c: str | Column) -> Column:
@@ -55,7 +60,7 @@ def body_fields(body: str | Column) -> Column:
     A field is null when absent and a variant null when the JSON says ``null``.
     """
     spec = ", ".join(f"{f.name} variant" for f in ORDER_BODY_SCHEMA.fields)
-    return F.try_variant_get(_as_col(body), "$", f"struct<{spec}>")
+    return F.try_variant_get(_as_col(body), "$[0]", f"struct<{spec}>")
 
 
 def body_values(body: str | Column) -> Column:
@@ -63,13 +68,13 @@ def body_values(body: str | Column) -> Column:
 
     The casts are lenient (a JSON string ``"12"`` becomes the number 12), so
     these values only count once ``decode_body`` has checked the JSON types.
-    ``amount`` keeps 24 fractional digits for a single exact rounding.
+    ``amount`` stays text, so that it is rounded only once.
     """
     typed = ", ".join(
-        f"{f.name} {'decimal(38,24)' if f.name == 'amount' else f.dataType.simpleString()}"
+        f"{f.name} {'string' if f.name == 'amount' else f.dataType.simpleString()}"
         for f in ORDER_BODY_SCHEMA.fields
     )
-    return F.try_variant_get(_as_col(body), "$", f"struct<{typed}>")
+    return F.try_variant_get(_as_col(body), "$[0]", f"struct<{typed}>")
 
 
 def decode_body(value: str | Column = "value", body: str | Column | None = None,
@@ -86,18 +91,21 @@ def decode_body(value: str | Column = "value", body: str | Column | None = None,
     """
     raw = _as_col(value)
     text = raw.cast("string")
-    body = F.try_parse_json(text) if body is None else _as_col(body)
+    body = parse_body(raw) if body is None else _as_col(body)
     fields = body_fields(body) if fields is None else _as_col(fields)
     values = body_values(body) if values is None else _as_col(values)
 
     # JSON type of each field; absent fields give null and JSON nulls 'VOID'.
     types = {f.name: F.coalesce(F.schema_of_variant(fields[f.name]), F.lit("VOID")) for f in ORDER_BODY_SCHEMA.fields}
-    amount = round_cents(values["amount"])
+    # Digits are cut, not rounded, before the one rounding to cents.
+    digits = F.regexp_replace(values["amount"], r"(\.[0-9]{24})[0-9]+$", "$1")
+    amount = round_cents(digits.try_cast("decimal(38,24)"))
     event_text = values["event_time"]
     event_time = event_text.try_cast("timestamp_ntz")
 
     is_empty = raw.isNull() | (F.octet_length(raw) == 0)
-    is_malformed = ~F.is_valid_utf8(raw) | body.isNull() | ~text.rlike(OBJECT_START)
+    complete = F.coalesce(F.try_variant_get(body, "$[1]", "bigint") == F.xxhash64(raw), F.lit(False))
+    is_malformed = ~F.is_valid_utf8(raw) | ~text.rlike(OBJECT_START) | ~complete
     is_missing = F.lit(False)
     for t in types.values():
         is_missing = is_missing | (t == "VOID")

@@ -145,11 +145,13 @@ def avg_order_value(orders: DataFrame, size: str = WINDOW) -> DataFrame:
 
 
 def order_volume(orders: DataFrame, size: str = WINDOW) -> DataFrame:
-    """Number of orders per window and category (the table's ``order_volume_per_continent``)."""
+    """Number of orders per window and category (the table's ``order_volume_per_continent``).
+
+    A count that does not fit an ``int`` makes the query fail.
+    """
     return (
         orders.groupBy(window_start("event_time", size).alias("window_start"), "product_category")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") <= MAX_VOLUME)
         .select("window_start", "product_category", F.col("n").cast("int").alias("order_volume_per_continent"))
     )
 

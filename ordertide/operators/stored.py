@@ -120,15 +120,25 @@ def metrics_for_category(metrics: DataFrame, *categories: str) -> DataFrame:
     return metrics.where(F.col("product_category").isin(list(categories)))
 
 
+def _on_dates(metrics: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """Bound the partition column, if ``metrics`` has it, so that other dates are not even listed."""
+    if "window_date" not in metrics.columns:
+        return metrics
+    return metrics.where(F.col("window_date").between(F.lit(first.date()), F.lit(last.date())))
+
+
 def metrics_between(metrics: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Stored rows whose window starts in ``[start, end)``; pushed into the scan."""
+    """Stored rows whose window starts in ``[start, end)``; pushed into the scan.
+
+    With the column ``window_date`` (``read_metrics_table(..., with_date=True)``), only the range's dates are read.
+    """
     ws = F.col("window_start")
-    return metrics.where((ws >= wall_time(start)) & (ws < wall_time(end)))
+    return _on_dates(metrics, start, end).where((ws >= wall_time(start)) & (ws < wall_time(end)))
 
 
 def metrics_at(metrics: DataFrame, window_start: datetime, category: str) -> DataFrame:
-    """Every stored copy of one key."""
-    return metrics.where(
+    """Every stored copy of one key; prunes dates like ``metrics_between``."""
+    return _on_dates(metrics, window_start, window_start).where(
         (F.col("window_start") == wall_time(window_start))
         & (F.col("product_category") == F.lit(category))
     )

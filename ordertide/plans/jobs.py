@@ -72,11 +72,15 @@ def repair_late_windows(spark: SparkSession, events: DataFrame, table: str, load
 
     Returns the keys that were repaired.
     """
-    orders = dedupe_orders(events).checkpoint()
-    keys = windows_needing_backfill(orders, size, delay).select(*METRICS_KEY).checkpoint()
-    affected = orders.withColumn("window_start", window_start("event_time", size)).join(
-        keys, list(METRICS_KEY), "left_semi"
-    ).drop("window_start")
+    keys = windows_needing_backfill(dedupe_orders(events), size, delay).select(*METRICS_KEY).checkpoint()
+
+    def in_keys(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("window_start", window_start("event_time", size))
+        return rows.join(keys, list(METRICS_KEY), "left_semi").drop("window_start")
+
+    # Only orders with some row in a repaired group can count there.
+    candidates = in_keys(events).where("order_id IS NOT NULL").select("order_id").distinct()
+    affected = in_keys(dedupe_orders(events.join(candidates, "order_id", "left_semi")))
     new_rows = stamp_loaded_at(window_metrics(affected, size), loaded_at)
     replace_keys(spark, table, new_rows, keys)
     return keys

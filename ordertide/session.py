@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,24 +42,20 @@ def require_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A session on a single machine that names none gets a temporary folder; on a cluster, whose machines could not share it, this fails.
+    """
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need shared storage for checkpoints")
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need shared storage for checkpoints")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        root = context.getCheckpointDir()
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or set ``fallback`` when none is configured."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")

@@ -42,19 +42,6 @@ def read_order_messages(spark: SparkSession, path: str) -> DataFrame:
     return _typed(spark.read.parquet(path), ORDER_MESSAGES_SCHEMA)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than there are cores.
-
-    A table written as one large row group is read by one task; decoding its
-    rows is per-row work worth a round-robin shuffle.  A large table has far
-    more splits than cores and is returned unchanged, without a shuffle.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The stored metrics table, every row as stored, in its declared column types.
 

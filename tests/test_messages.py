@@ -101,3 +101,17 @@ def test_rejected_counts(spark):
     df = messages(spark, ["{oops", "", "{oops", VALID])
     got = {(r.partition, r.reason): r.messages for r in ops.rejected_message_counts(ops.rejected_order_messages(df)).collect()}
     assert got == {(0, "malformed"): 2, (0, "empty"): 1}
+
+
+def test_nothing_may_follow_the_object(spark):
+    # Made-up bodies that begin with a good order.
+    more = [" xyz", VALID, ",{}", "]", ',"end"]', ",1]", "\n,"]
+    assert reasons(spark, [VALID + x for x in more]) == ["malformed"] * len(more)
+
+
+def test_strict_times_and_single_rounding(spark):
+    times = ["2026-03-02T00:00:00\n", "0000-03-02T00:00:00"]
+    assert reasons(spark, [body(event_time=t) for t in times]) == ["bad_value"] * 2
+    amounts = ["1.0049999999999999999999999999", "1.005", "-1.005", "1e1", "19.990000000000002"]
+    rows = ops.decode_order_messages(messages(spark, [VALID.replace("10.00", a) for a in amounts])).orderBy("offset").collect()
+    assert [str(r.amount) for r in rows] == ["1.00", "1.01", "-1.01", "10.00", "19.99"]

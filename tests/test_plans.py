@@ -40,9 +40,9 @@ def test_lateness_scan_has_no_unbounded_single_task(spark, data_dir):
     singles = [i for i, line in enumerate(lines) if "SinglePartition" in line]
     assert singles
     for i in singles:
-        # The only single-partition step is the per-slice table: one row per range slice.
+        # The only single-partition step is the per-slice table: one row per minute.
         assert "_slice" in lines[i + 1]
-    assert "rangepartitioning(received_at" in text
+    assert "hashpartitioning(_slice" in text
 
 
 def test_only_the_slice_table_is_broadcast_by_the_jobs(spark, data_dir):
