@@ -56,6 +56,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _store_of(spark: SparkSession, path: str) -> tuple:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder in whatever store ``path`` names, unless it is there."""
+    store, target = _store_of(spark, path)
+    store.mkdirs(target)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself, with all it holds."""
+    store, target = _store_of(spark, path)
+    store.delete(target, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")

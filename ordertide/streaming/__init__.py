@@ -5,7 +5,7 @@ aggregates and the same metrics-table sinks, applied to each micro-batch.
 """
 
 from ordertide.streaming.jobs import (
-    counted_order_stream,
+    first_copies,
     progress_frame,
     read_archive_stream,
     read_order_stream,
@@ -19,7 +19,7 @@ from ordertide.streaming.jobs import (
 )
 
 __all__ = [
-    "counted_order_stream",
+    "first_copies",
     "progress_frame",
     "read_archive_stream",
     "read_order_stream",
