@@ -1,9 +1,10 @@
 """Delete runs of lines that repeat an earlier run, within a document or across documents.
 
-A run counts from ``min_chars`` characters on.  From each line that is not blank, the shortest run of that
-size is a window, and the smallest line hash in it (the rightmost of equal ones) is its fingerprint, so that equal runs share
-one.  Fingerprints found at one place only are dropped.  Around the others, matches extend both ways over every window that
-holds the fingerprint and equals an earlier window; their later copies go, the first stays.
+A run counts from ``min_chars`` characters on.  The shortest runs of that size that start or end at a line which is not
+blank are windows, and the smallest line hash in a window (the rightmost of equal ones) is its fingerprint, so that equal runs
+share one.  Fingerprints found at one place only are dropped.  Around the others, matches extend both ways over every window
+that holds the fingerprint and equals an earlier window; their later copies go, the first stays.  Each line of a repeated run
+is in such a window: in the one that ends at it, or, too near the run's start for that, in the one from the run's first line.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from ordertide.llm.scratch import materialize
 
 
 def _windows(lines: Column, min_chars: int) -> Column:
-    """Per start line: struct<first, last, mark, at, run>, or null near the end where too little follows."""
+    """Windows from each line and up to each line: struct<first, last, mark, at, run>, or null where the text has too little."""
 
-    def over(full: Column) -> Column:
+    def over(full: Column, back: Column) -> Column:
         def window(line: Column, i: Column) -> Column:
             def grow(so_far: Column, x: Column) -> Column:
                 more = F.struct((so_far["chars"] + x["chars"]).alias("chars"), (so_far["n"] + 1).alias("n"))
@@ -29,22 +30,26 @@ def _windows(lines: Column, min_chars: int) -> Column:
             size = size.otherwise(F.aggregate(F.slice(full, i + 1, min_chars), start, grow))
 
             def described(part: Column) -> Column:
+                end = F.element_at(part, -1)["at"]
                 least = F.array_min(F.transform(part, lambda x: F.struct(x["hash"].alias("hash"), (-x["at"]).alias("back"))))
                 return F.struct(
-                    line["at"].alias("first"), F.element_at(part, -1)["at"].alias("last"), least["hash"].alias("mark"),
-                    (-least["back"]).alias("at"), F.xxhash64(F.transform(part, lambda x: x["hash"])).alias("run"),
+                    F.least(line["at"], end).alias("first"), F.greatest(line["at"], end).alias("last"), least["hash"].alias("mark"),
+                    (-least["back"]).alias("at"), F.xxhash64(F.transform(part, lambda x: x["hash"]), back).alias("run"),
                 )
 
             def cut(found: Column) -> Column:
                 part = F.array(F.slice(full, i + 1, found["n"]))
-                return F.when(found["chars"] >= min_chars, F.element_at(F.transform(part, described), 1))
+                # A run that is also the shortest from its first line is listed there.
+                needed = found["chars"] - F.when(back == 1, line["chars"]).otherwise(0)
+                return F.when(needed >= min_chars, F.element_at(F.transform(part, described), 1))
 
             return F.element_at(F.transform(F.array(size), cut), 1)
 
         return F.transform(full, window)
 
     entries = F.transform(lines, lambda x, i: F.struct(F.length(x).alias("chars"), F.xxhash64(x).alias("hash"), i.alias("at")))
-    return F.flatten(F.transform(F.array(F.filter(entries, lambda x: x["chars"] > 0)), over))
+    both = F.transform(F.array(F.filter(entries, lambda x: x["chars"] > 0)), lambda x: F.flatten(F.transform(F.array(x, F.reverse(x)), over)))
+    return F.flatten(both)
 
 
 def dedupe_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
