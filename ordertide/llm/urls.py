@@ -1,7 +1,7 @@
 """Judge web addresses by given host and path rules, and by association rules mined from labels.
 
 Frequent combinations of URL tokens are mined with FP-growth from addresses whose pages are labelled.
-Rules that conclude a verdict stay if support and confidence are high enough and no shorter rule says
+Rules that conclude a verdict stay if enough labelled pages bear them out, their confidence is high enough and no shorter rule says
 the same.  Each rule is indexed under its rarest token, so an address meets only rules that it may fulfil.
 """
 
@@ -40,18 +40,20 @@ def given_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return found
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = 20, min_confidence: float = 0.8) -> DataFrame:
     """Rules from ``labelled`` (tokens, verdict): (tokens, verdict, confidence, support).
 
-    The number of rules is bounded by the support, not by the number of addresses: each holds for at
-    least ``min_support`` of them.  A rule goes if one with fewer of its tokens has the same verdict and at
-    least its confidence.  Rows without tokens or verdict are ignored; without rows there are no rules.
+    Each rule holds for at least ``min_pages`` of the addresses, however many there are, so that a single site's pages
+    are as good evidence in a large table as in a small one.  A rule goes if one with fewer of its tokens has the same verdict and at
+    least its confidence.  Rows without tokens or verdict are ignored; with fewer rows than ``min_pages`` there are no rules.
     """
     baskets = labelled.where("verdict IS NOT NULL AND size(tokens) > 0").select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     schema = "tokens array<string>, verdict string, confidence double, support double"
-    if baskets.isEmpty():
+    n = baskets.count()
+    if n < max(min_pages, 1):
         return labelled.sparkSession.createDataFrame([], schema)
-    found = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
+    # The share is rounded up to whole addresses; half of one less keeps rounding errors out.
+    found = FPGrowth(minSupport=(min_pages - 0.5) / n, minConfidence=min_confidence).fit(baskets).associationRules
     rules = (
         found.where(F.col("consequent")[0].startswith("verdict:") & (F.size("antecedent") <= RULE_TOKENS))
         .select(F.array_sort("antecedent").alias("tokens"), F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"), "confidence", "support")
