@@ -144,9 +144,9 @@ def class_prior(good: np.ndarray, web: np.ndarray) -> float:
 
 
 def _sampled(docs: DataFrame, most: int) -> np.ndarray:
-    """Features of at most ``most`` rows, chosen by a hash of the text."""
+    """Features of about ``most`` rows at most, chosen by a hash of id and text, so that copies of a text count by their number."""
     n = docs.count()
-    rows = docs.where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 20)) < int((1 << 20) * min(1.0, most / max(n, 1)))) if n > most else docs
+    rows = docs.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(3)), F.lit(1 << 20)) < int((1 << 20) * min(1.0, most / max(n, 1)))) if n > most else docs
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +158,7 @@ def _sampled(docs: DataFrame, most: int) -> np.ndarray:
 
 
 def train(good: DataFrame, web: DataFrame, sample: int = SAMPLE) -> Model | None:
-    """Fit the classifier on the ``text`` of trusted good documents and of unlabelled ones.
+    """Fit the classifier on trusted good documents and unlabelled ones (doc_id, text).
 
     About ``sample`` rows of each at most are used.  Without rows of either kind there is no model (None).
     """
