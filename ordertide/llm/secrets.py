@@ -2,7 +2,7 @@
 
 Fixed patterns find assignments to secret-like names, access key ids and long hexadecimal strings.
 A second search takes every long run of key characters, moves a window over it, and keeps the windows
-whose Shannon entropy reaches the limit of their character class.  The entropy follows from character
+whose Shannon entropy reaches the limit of their character class, unless they overlap a known harmless string.  The entropy follows from character
 counts that change by one letter in and one letter out per step.
 """
 
@@ -33,9 +33,11 @@ _MAY_HOLD = {
     "entropy": "[0-9][A-Za-z+/_=-]|[A-Za-z+/_=-][0-9]",
 }
 
-#: Random-looking strings that are no secrets: UUIDs, dates, counting sequences, placeholders, web addresses.
+#: Random-looking strings that are no secrets: UUIDs, dates, counting sequences, placeholders, hosts of web addresses
+#: (not a user name or password before the host, nor the path).
 ALLOWED = re.compile(
-    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|\d{4}-\d\d-\d\d|0123456789|abcdefgh|example|https?:|www\.", re.IGNORECASE
+    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|\d{4}-\d\d-\d\d|0123456789|abcdefgh|example|(?:https?://|www\.)(?:[\w.-]++(?![@:]))?",
+    re.ASCII | re.IGNORECASE,
 )
 
 #: Window length in characters, and bits per character from which a window counts as random, by class.
@@ -70,15 +72,19 @@ def random_spans(text: str, window: int, bits: float) -> list[tuple[int, int]]:
 
 def _random_strings(text: str) -> Iterator[tuple[int, int]]:
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if not re.search("[0-9]", run) or not re.search("[A-Za-z]", run):
+        if not re.search("[0-9]", m[0]) or not re.search("[A-Za-z]", m[0]):
             continue
-        around = text[max(0, m.start() - 12) : m.end() + 12]
-        if ALLOWED.search(around):
-            continue
-        is_hex = not re.search("[^0-9A-Fa-f]", run)
-        for a, b in random_spans(run, WINDOW, HEX_BITS if is_hex else KEY_BITS):
-            yield m.start() + a, m.start() + b
+        # Harmless strings may begin before the run or end after it; what lies between them is searched.
+        start = m.start()
+        for allowed in [*ALLOWED.finditer(text, max(0, start - 12), m.end() + 12), None]:
+            end = min(allowed.start(), m.end()) if allowed else m.end()
+            run = text[start:end]
+            if len(run) >= WINDOW and re.search("[0-9]", run) and re.search("[A-Za-z]", run):
+                is_hex = not re.search("[^0-9A-Fa-f]", run)
+                for a, b in random_spans(run, WINDOW, HEX_BITS if is_hex else KEY_BITS):
+                    yield start + a, start + b
+            if allowed:
+                start = max(start, allowed.end())
 
 
 def secrets_in(text: str, kinds: tuple[str, ...] = KINDS) -> list[tuple[str, int, int]]:
