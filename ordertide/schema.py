@@ -97,3 +97,23 @@ ORDER_BODY_SCHEMA = T.StructType(
         T.StructField("amount", T.DecimalType(12, 2), False),
     ]
 )
+
+# Sender of each broker record.
+MESSAGE_CLIENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("client_id", T.StringType()),
+    ]
+)
+
+# Log of the raw topic backup: length and CRC-32 of each body written.
+BACKUP_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("value_bytes", T.LongType()),
+        T.StructField("value_crc32", T.LongType()),
+        T.StructField("written_at", T.TimestampNTZType()),
+    ]
+)

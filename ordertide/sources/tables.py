@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertide.schema import METRICS_SCHEMA, ORDER_EVENTS_SCHEMA, ORDER_MESSAGES_SCHEMA
+from ordertide.schema import (
+    BACKUP_LOG_SCHEMA,
+    MESSAGE_CLIENTS_SCHEMA,
+    METRICS_SCHEMA,
+    ORDER_EVENTS_SCHEMA,
+    ORDER_MESSAGES_SCHEMA,
+)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,10 +48,20 @@ def read_order_messages(spark: SparkSession, path: str) -> DataFrame:
     return _typed(spark.read.parquet(path), ORDER_MESSAGES_SCHEMA)
 
 
+def read_message_clients(spark: SparkSession, path: str) -> DataFrame:
+    """The producer client of each broker record."""
+    return _typed(spark.read.parquet(path), MESSAGE_CLIENTS_SCHEMA)
+
+
+def read_backup_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log of the raw topic backup, one row per record written."""
+    return _typed(spark.read.parquet(path), BACKUP_LOG_SCHEMA)
+
+
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """The stored metrics table, every row as stored, in its declared column types.
+    """Exported metrics rows, every one as stored, in their declared column types.
 
-    Works for a single Parquet file and for a table folder partitioned by
-    ``window_date`` (the partition column is dropped).
+    ``path`` holds plain Parquet files.  The folder of a catalog table also keeps replaced versions of its dates, so read
+    such a table by name, with ``ordertide.sinks.store.read_metrics_table``.
     """
     return _typed(spark.read.parquet(path), METRICS_SCHEMA)
