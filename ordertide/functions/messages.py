@@ -28,6 +28,10 @@ REASONS = (EMPTY, MALFORMED, MISSING_FIELD, BAD_VALUE)
 
 # YYYY-MM-DDTHH:MM:SS with an optional fraction of one to six digits; there is no year 0.
 EVENT_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+# A number as JSON writes it, and nothing else.
+NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Seconds since 1970 of the years 1 to 9999, which the text form of a time can name.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 # JSON allows space, tab, carriage return and line feed around a value.
 OBJECT_START = r"^[ \t\r\n]*\{"
 
@@ -77,6 +81,39 @@ def body_values(body: str | Column) -> Column:
     return F.try_variant_get(_as_col(body), "$[0]", f"struct<{typed}>")
 
 
+def lenient_fields(fields: str | Column, values: str | Column) -> tuple[Column, Column]:
+    """``body_fields`` and ``body_values`` with wrongly typed fields read as what they clearly mean.
+
+    An order id or amount sent as a string that is a JSON number stands for that number, and an event time sent as an
+    integer for that many seconds since 1970 UTC.  Everything else stays as it is, for ``decode_body`` to judge.
+    """
+    fields, values = _as_col(fields), _as_col(values)
+
+    def number(name: str) -> Column:
+        text = F.try_variant_get(fields[name], "$", "string")
+        quoted = (F.schema_of_variant(fields[name]) == "STRING") & text.rlike(NUMBER_PATTERN)
+        return F.coalesce(F.when(quoted, F.try_parse_json(text)), fields[name])
+
+    seconds = F.when(
+        F.schema_of_variant(fields["event_time"]).isin(*INTEGER_TYPES), F.try_variant_get(fields["event_time"], "$", "bigint")
+    )
+    seconds = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    iso = F.replace(wall.cast("string"), F.lit(" "), F.lit("T"))
+    read = {"order_id": number("order_id"), "amount": number("amount")}
+    read["event_time"] = F.coalesce(iso.cast("variant"), fields["event_time"])
+    typed = {
+        "order_id": F.try_variant_get(read["order_id"], "$", "bigint"),
+        "amount": F.try_variant_get(read["amount"], "$", "string"),
+        "event_time": F.coalesce(iso, values["event_time"]),
+    }
+    names = [f.name for f in ORDER_BODY_SCHEMA.fields]
+    return (
+        F.struct(*[read.get(n, fields[n]).alias(n) for n in names]),
+        F.struct(*[typed.get(n, values[n]).alias(n) for n in names]),
+    )
+
+
 def decode_body(value: str | Column = "value", body: str | Column | None = None,
                 fields: str | Column | None = None, values: str | Column | None = None) -> Column:
     """Decode a binary message body into a struct, checked against ``ORDER_BODY_SCHEMA``.

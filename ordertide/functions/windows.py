@@ -30,3 +30,9 @@ def wall_time(value) -> Column:
     zones; going through the ISO text keeps the wall time exactly.
     """
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_wall_time(ts: str | Column) -> Column:
+    """The UTC wall time of an instant, as ``timestamp_ntz``, whatever the session's time zone is."""
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

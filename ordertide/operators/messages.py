@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.messages import body_fields, body_values, decode_body, parse_body
+from ordertide.functions.messages import body_fields, body_values, decode_body, lenient_fields, parse_body
 from ordertide.operators.lateness import DELAY, mark_late
 
 POSITION = ("partition", "offset", "timestamp")
 DECODED = ("order_id", "event_time", "product", "product_category", "continent", "amount")
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, lenient: bool = False) -> DataFrame:
     """Every message with its position, ``reason`` (null when valid) and decoded fields.
 
+    With ``lenient``, wrongly typed fields are read as what they clearly mean (see ``lenient_fields``), and ``recovered``
+    marks the messages that are valid only so.
+
     Each body is parsed once and walked twice (once for the JSON types of
     the fields, once for their values), each step in its own projection;
     Catalyst keeps those projections apart because their results are used
@@ -31,8 +34,16 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     walked = parsed.select(
         *POSITION, "value", "_body", body_fields("_body").alias("_fields"), body_values("_body").alias("_values")
     )
+    also = []
+    if lenient:
+        fields, values = lenient_fields("_fields", "_values")
+        changed = F.lit(False)
+        for name, kind in (("order_id", "STRING"), ("amount", "STRING"), ("event_time", "BIGINT")):
+            changed = changed | F.coalesce(F.schema_of_variant(F.col("_fields")[name]) == kind, F.lit(False))
+        walked = walked.select(*POSITION, "value", "_body", fields.alias("_fields"), values.alias("_values"), changed.alias("recovered"))
+        also = ["recovered"]
     decoded = decode_body("value", "_body", "_fields", "_values")
-    row = F.struct(*POSITION, *[decoded[c].alias(c) for c in ("reason", *DECODED)])
+    row = F.struct(*POSITION, *also, *[decoded[c].alias(c) for c in ("reason", *DECODED)])
     return walked.select(F.inline(F.array(row)))
 
 
@@ -44,6 +55,19 @@ def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return orders, rejected
 
 
+def recover_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(orders, rejected)``, with messages of wrongly typed but readable fields among the orders.
+
+    Every order id is there once.  A message that is valid as it stands always wins over one that was
+    ``recovered``; among equals the first sent does.  ``rejected`` lists what cannot be read either way, with its reason.
+    """
+    classified = classify_messages(messages, lenient=True)
+    rest = [c for c in DECODED if c != "order_id"]
+    best = F.min(F.struct("recovered", "timestamp", "partition", "offset", *rest)).alias("_best")
+    orders = classified.where("reason IS NULL").groupBy("order_id").agg(best).select("order_id", "_best.*")
+    return orders, classified.where("reason IS NOT NULL").select(*POSITION, "reason")
+
+
 def decode_order_messages(messages: DataFrame) -> DataFrame:
     """One typed order per valid message; every redelivery gives its own row."""
     return split_messages(messages)[0]

@@ -23,22 +23,26 @@ SKETCH_LG_K = 12
 
 
 def window_aggregates(orders: DataFrame, size: str = WINDOW, by=("product_category",),
-                      time_col: str = "event_time") -> DataFrame:
+                      time_col: str = "event_time", also: dict | None = None) -> DataFrame:
     """Unrounded metrics per window and ``by`` columns.
 
+
     Columns: ``window_start``, the ``by`` columns, ``revenue`` (exact sum,
     ``decimal(22,2)``), ``order_count`` (bigint), ``average`` (rounded to
     cents, before any narrowing) and ``products`` (the distinct product
     names).  Grouping is on the ``window`` struct itself, so on a stream
     with a watermark on ``time_col`` Spark can close windows and drop their
-    state; ``window_start`` is always ``timestamp_ntz``.
+    state; ``window_start`` is always ``timestamp_ntz``.  ``also`` maps names to
+    further aggregates of each group.
     """
+    also = also or {}
     return (
         orders.groupBy(window_bounds(time_col, size).alias("_window"), *by)
         .agg(
             F.sum("amount").alias("revenue"),
             F.count(F.lit(1)).alias("order_count"),
             F.collect_set("product").alias("products"),
+            *[c.alias(name) for name, c in also.items()],
         )
         .select(
             F.col("_window.start").cast("timestamp_ntz").alias("window_start"),
@@ -47,6 +51,7 @@ def window_aggregates(orders: DataFrame, size: str = WINDOW, by=("product_catego
             "order_count",
             "products",
             average_cents(F.col("revenue"), F.col("order_count")).alias("average"),
+            *also,
         )
     )
 
@@ -69,8 +74,8 @@ def metric_violations():
     )
 
 
-def conform_metrics(aggregates: DataFrame) -> DataFrame:
-    """Cast checked aggregates to the metrics table's column types and order."""
+def conform_metrics(aggregates: DataFrame, also=()) -> DataFrame:
+    """Cast checked aggregates to the metrics table's column types and order; the columns ``also`` follow."""
     return aggregates.select(
         "window_start",
         "product_category",
@@ -78,6 +83,7 @@ def conform_metrics(aggregates: DataFrame) -> DataFrame:
         F.col("average").cast("decimal(10,2)").alias("avg_order_value_per_category"),
         F.col("order_count").cast("int").alias("order_volume_per_continent"),
         products_json(F.col("products")).alias("unique_products_ordered_per_window"),
+        *also,
     )
 
 

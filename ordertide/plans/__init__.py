@@ -5,6 +5,8 @@ from ordertide.plans.jobs import (
     load_metrics_from_messages,
     metrics_from_archive,
     metrics_from_messages,
+    rebuild_metrics_table,
+    recover_rejected_orders,
     repair_late_windows,
 )
 
@@ -13,5 +15,7 @@ __all__ = [
     "load_metrics_from_messages",
     "metrics_from_archive",
     "metrics_from_messages",
+    "rebuild_metrics_table",
+    "recover_rejected_orders",
     "repair_late_windows",
 ]

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.windows import wall_time, window_start
 from ordertide.operators.lateness import DELAY, windows_needing_backfill
-from ordertide.operators.messages import dedupe_order_messages, split_messages
+from ordertide.operators.messages import dedupe_order_messages, recover_messages, split_messages
 from ordertide.operators.metrics import conform_metrics, metric_violations, window_aggregates, window_metrics
-from ordertide.operators.orders import dedupe_orders
+from ordertide.operators.orders import dedupe_orders, orders_of_both, rejected_order_events
 from ordertide.schema import METRICS_KEY, WINDOW
-from ordertide.sinks.store import replace_keys, replace_windows, stamp_loaded_at
+from ordertide.sinks.store import replace_all, replace_keys, replace_windows, stamp_loaded_at
 
 
 def metrics_from_archive(events: DataFrame, size: str = WINDOW) -> DataFrame:
@@ -110,3 +110,44 @@ def load_metrics_from_messages(spark: SparkSession, messages: DataFrame, table:
     new_rows = stamp_loaded_at(conform_metrics(checked.where(F.size("reasons") == 0)), loaded_at)
     replace_keys(spark, table, new_rows)
     return new_rows
+
+
+def _set_aside(rows: DataFrame, path: str, stamp) -> None:
+    rows.withColumn("quarantined_at", stamp).write.mode("append").parquet(path)
+
+
+def rebuild_metrics_table(spark: SparkSession, events: DataFrame, messages: DataFrame, table: str,
+                          rejected_path: str | None = None, loaded_at: datetime | None = None,
+                          size: str = WINDOW) -> DataFrame:
+    """Compute ``table`` anew from every order in the archive or on the topic; nothing stored before stays.
+
+    For a change of formula or a lost table.  An order in both sources counts once, as the archive has it.
+    Under ``rejected_path``, incomplete archive rows (``events``), invalid messages (``messages``) and
+    groups that break the table's limits (``groups``) are appended with their reasons.  Running it again gives
+    the same table.  Returns the rows written.
+    """
+    orders, rejected = split_messages(messages)
+    stamp = wall_time(loaded_at) if loaded_at is not None else F.localtimestamp()
+    checked = window_aggregates(orders_of_both(events, orders), size).withColumn("reasons", metric_violations()).checkpoint()
+    if rejected_path:
+        _set_aside(rejected_order_events(events), f"{rejected_path}/events", stamp)
+        _set_aside(rejected, f"{rejected_path}/messages", stamp)
+        _set_aside(checked.where(F.size("reasons") > 0).drop("products"), f"{rejected_path}/groups", stamp)
+    new_rows = stamp_loaded_at(conform_metrics(checked.where(F.size("reasons") == 0)), loaded_at)
+    replace_all(spark, table, new_rows)
+    return new_rows
+
+
+def recover_rejected_orders(messages: DataFrame, rejected_path: str | None = None, size: str = WINDOW) -> DataFrame:
+    """Metrics of the windows that lacked orders because their messages were wrongly typed.
+
+    Each row is the whole group's metrics with the recovered orders in it, ready to be upserted, and
+    ``recovered_orders`` says how many those are.  Messages that cannot be read leniently either are appended to
+    ``rejected_path`` with their reasons.
+    """
+    orders, rejected = recover_messages(messages)
+    if rejected_path:
+        _set_aside(rejected, rejected_path, F.localtimestamp())
+    groups = window_aggregates(orders, size, also={"recovered_orders": F.count_if("recovered")})
+    fit = groups.where("recovered_orders > 0").where(F.size(metric_violations()) == 0)
+    return conform_metrics(fit, also=["recovered_orders"])

@@ -1,7 +1,8 @@
 """Jobs over a folder of Parquet tables.
 
 The folder holds ``order_events.parquet`` (the typed order archive),
-``order_messages.parquet`` (raw broker records) and
+``order_messages.parquet`` (raw broker records), ``message_clients.parquet`` (who
+sent them), ``backup_log.parquet`` (what the raw topic backup wrote) and
 ``metrics_in_30_seconds.parquet`` (the stored metrics table).  Every function
 takes ``(spark, folder)``, reads the whole tables it needs and returns a lazy
 DataFrame; nothing is collected.  Report parameters (categories, time range)
@@ -19,8 +20,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import lateness, messages, metrics, orders, stored
+from ordertide import plans
+from ordertide.operators import lateness, messages, metrics, orders, sales, stored, topic
 from ordertide.schema import WINDOW
+from ordertide.session import scratch_path
 from ordertide.sources import tables
 
 # Default report parameters: the categories and the two evening hours of the 2026-03-03 flash sale.
@@ -178,6 +181,28 @@ def reconcile_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return stored.reconcile_metrics(_stored(spark, folder), window_metrics(spark, folder))
 
 
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows that would change if the last correction of each order counted instead of its first record."""
+    return orders.correction_impact(_events(spark, folder))
+
+
+# Sales reports ---------------------------------------------------------------
+
+def sales_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents in which a category sold over five times its average window of the hour before."""
+    return sales.sales_spikes(_orders(spark, folder))
+
+
+def best_selling_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling products per day and category."""
+    return sales.best_selling_products(_orders(spark, folder))
+
+
+def suspicious_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders over a hundred times their category's median amount, and the window revenue they distort."""
+    return sales.suspicious_amounts(_orders(spark, folder))
+
+
 # Order messages --------------------------------------------------------------
 
 def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,6 +241,26 @@ def late_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.late_order_messages(valid, messages.dedupe_order_messages(valid))
 
 
+def recover_rejected_orders(spark: SparkSession, folder: str, rejected_path: str | None = None) -> DataFrame:
+    """Metrics of the windows that regain orders whose messages were wrongly typed.
+
+    What stays rejected is written to ``rejected_path``, a new scratch folder by default.
+    """
+    return plans.recover_rejected_orders(_messages(spark, folder), rejected_path or scratch_path(spark, "still-rejected"))
+
+
+def client_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid messages, redeliveries, changed resends and wrong clocks per producer client."""
+    clients = tables.read_message_clients(spark, tables.table_path(folder, "message_clients"))
+    return topic.client_faults(_messages(spark, folder), clients)
+
+
+def check_topic_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records whose raw backup is missing, damaged or repeated."""
+    log = tables.read_backup_log(spark, tables.table_path(folder, "backup_log"))
+    return topic.check_topic_backup(_messages(spark, folder), log)
+
+
 # Stored metrics --------------------------------------------------------------
 
 def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
