@@ -6,6 +6,7 @@ aggregates and the same metrics-table sinks, applied to each micro-batch.
 
 from ordertide.streaming.jobs import (
     first_copies,
+    log_progress,
     progress_frame,
     read_archive_stream,
     read_order_stream,
@@ -20,6 +21,7 @@ from ordertide.streaming.jobs import (
 
 __all__ = [
     "first_copies",
+    "log_progress",
     "progress_frame",
     "read_archive_stream",
     "read_order_stream",
