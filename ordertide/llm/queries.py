@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import decontamination, licenses, line_dedup, packing, quality, secrets, substring_dedup, urls
+from ordertide.llm import decontamination, licenses, line_dedup, packing, quality, secrets, sequence_model, substring_dedup, urls
+from ordertide.llm.lexical_search import search
 from ordertide.llm.near_duplicates import near_duplicates
 from ordertide.llm.scratch import materialize, read_texts
 
@@ -105,3 +106,18 @@ def deduped_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` on three-word shingles with a similarity of 0.85."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each of ``documents`` is, by a hidden Markov model learned without the tenth held out for testing."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    model = sequence_model.train(docs.where(~held_out))
+    scored = sequence_model.score_texts(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten ``documents`` that fit each item of ``benchmark`` best."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

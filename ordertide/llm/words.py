@@ -32,7 +32,7 @@ _CUTS = np.isin(np.arange(16), [1 * 4 + 2, 1 * 4 + 3, 3 * 4 + 1])
 class Words(NamedTuple):
     """Words of a block of texts: their hashes, and for text ``t`` words ``first[t]:first[t + 1]``.
 
-    ``begins`` and ``ends`` are the words' places in the block, if they were asked for.
+    ``begins`` and ``ends`` are the words' places in the block.
     """
 
     hashes: np.ndarray
@@ -59,10 +59,11 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def _byte_values(separators: bytes) -> np.ndarray:
-    """A random 64-bit value per byte, equal for a letter in either ASCII case."""
+def _byte_values(separators: bytes, fold: bool = True) -> np.ndarray:
+    """A random 64-bit value per byte; with ``fold``, equal for a letter in either ASCII case."""
     values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -84,11 +85,11 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE, spans: bool = False) -> Words:
-    """Hash every word of a block, ignoring ASCII case; words are runs without separator bytes.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE, spans: bool = False, fold: bool = True) -> Words:
+    """Hash every word of a block; words are runs without separator bytes.
 
     With ``spans``, words are also cut where ASCII letters meet other ASCII characters, but not after
-    an apostrophe, and their places are returned.
+    an apostrophe.  Without ``fold``, words that differ in ASCII case differ.
     """
     n = len(data)
     if not n:
@@ -114,9 +115,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     size = max(BLOCK_BYTES * 2, 1 << (n + 1).bit_length())
     prefix = np.zeros(n + 1, np.uint64)
-    np.cumsum(_byte_values(separators)[data] * _powers(size, _BASE)[:n], out=prefix[1:])
+    np.cumsum(_byte_values(separators, fold)[data] * _powers(size, _BASE)[:n], out=prefix[1:])
     hashes = mix((prefix[ends] - prefix[begins]) * _powers(size, _BASE_INVERSE)[begins])
-    return Words(hashes, np.searchsorted(begins, offsets), *((begins, ends) if spans else ()))
+    return Words(hashes, np.searchsorted(begins, offsets), begins, ends)
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
