@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,7 @@ from ordertide.llm.words import blocks, word_hashes
 #: Pieces that one task packs.
 PIECES_PER_TASK = 50_000
 #: Distinct words whose ids a Python worker remembers at most; then it starts anew.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 1_000_000
 
 _PIECES = "piece int, start long, length long, ids binary"
 
@@ -46,51 +47,61 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.first = np.zeros(KNOWN_WORDS + 2, np.int64)
+        # Sorted word hashes, and for each the place of its ids: word ``k`` has ``ids[first[k]:first[k + 1]]``.
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.first, self.known = np.zeros(1 << 20, np.uint32), np.zeros(1 << 16, np.int64), 0
 
-    def learn(self, hashes: list[int], words: list[str]) -> None:
-        """Encode new words and remember their ids."""
+    def learn(self, words: list[str]) -> np.ndarray:
+        """Encode new words, remember their ids, and return their places."""
         tokenize = self.tokenizer.model.tokenize
         plain = [tokenize(w.lower()) if w.isascii() and w.isalpha() else None for w in words]
         rest = [w for w, found in zip(words, plain, strict=True) if found is None]
         others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         ids = [next(others).ids if found is None else [t.id for t in found] for found in plain]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        n, start = len(self.known), self.first[len(self.known)]
+        n, start = self.known, self.first[self.known]
         end = int(start + sizes.sum())
         while end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        if n + len(words) + 1 > len(self.first):
-            self.first = np.concatenate([self.first, np.zeros(n + len(words) + 2, np.int64)])
+        while n + len(words) + 1 > len(self.first):
+            self.first = np.concatenate([self.first, np.zeros_like(self.first)])
         self.ids[start:end] = np.fromiter(chain.from_iterable(ids), np.uint32, end - start)
         self.first[n + 1 : n + 1 + len(words)] = start + np.cumsum(sizes)
-        self.known.update(zip(hashes, range(n, n + len(words)), strict=True))
+        self.known += len(words)
+        return np.arange(n, self.known)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block of texts, each followed by ``end_id``, and where each text begins."""
         words = word_hashes(data, offsets, spans=True)
         distinct, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > KNOWN_WORDS:
+        if self.known + len(distinct) > KNOWN_WORDS:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.known]
-        if new:
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != distinct[inside]
+        if new.any():
             raw, begins, ends = data.tobytes(), words.begins[at[new]].tolist(), words.ends[at[new]].tolist()
-            self.learn([keys[i] for i in new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(begins, ends, strict=True)])
-        slots = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
+            learned = self.learn([raw[a:b].decode("utf-8", "replace") for a, b in zip(begins, ends, strict=True)])
+            self.hashes, self.places = np.insert(self.hashes, place[new], distinct[new]), np.insert(self.places, place[new], learned)
+            place = np.searchsorted(self.hashes, distinct)
+        slots = self.places[place][which]
         sizes = self.first[slots + 1] - self.first[slots]
         total = np.concatenate([[0], np.cumsum(sizes)])
         # Every text gets one more place, for the end id.
         text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
         out = np.full(total[-1] + len(offsets) - 1, end_id, np.uint32)
-        begin = total[:-1] + text_of
-        place = np.arange(total[-1]) + np.repeat(begin - total[:-1], sizes)
-        out[place] = self.ids[np.arange(total[-1]) + np.repeat(self.first[slots] - total[:-1], sizes)]
+        source = np.arange(total[-1])
+        out[source + np.repeat(text_of, sizes)] = self.ids[source + np.repeat(self.first[slots] - total[:-1], sizes)]
         return out, total[words.first] + np.arange(len(offsets))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder that the tasks of one Python worker share, with all words it knows by now."""
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenize texts and cut those over ``capacity`` tokens: (doc_id, piece, start, length, ids).
 
@@ -100,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             doc_ids = batch.column("doc_id")
             for first, data, offsets in blocks(batch.column("text")):
@@ -219,8 +230,6 @@ def assign_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             break
         done.append(full)
         now, used, total = again, used_again, total - saved
-        if saved < n:  # less than one sequence a task: further exchanges would not pay
-            break
     for rows in done:
         now = now.unionByName(rows)
     return now.drop("room")
