@@ -32,6 +32,8 @@ BLOCK_ITEMS = 2
 #: Characters of benchmark text that one index holds; a larger benchmark is searched in several passes.
 INDEX_CHARS = 20_000_000
 K1, B = 1.2, 0.75
+#: Bounds of so many stretches and blocks are held at once.
+BOUNDS = 4_000_000
 #: Share of the threshold that common terms may reach by themselves.
 ASIDE = 0.5
 
@@ -57,9 +59,14 @@ class Index(NamedTuple):
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """Split an item before its last sentence; a single sentence is all question."""
+    """Split an item before its last sentence.
+
+    A single sentence is all question, and so is an item whose question alone has under three words, too few to recognise it by.
+    """
     cuts = [m.end() for m in re.finditer(r"[.?!:]\s+", text.rstrip())]
-    return (text[: cuts[-1]], text[cuts[-1] :]) if cuts else (text, "")
+    if not cuts or len(_words(text[: cuts[-1]]).hashes) < 3:
+        return text, ""
+    return text[: cuts[-1]], text[cuts[-1] :]
 
 
 def _words(text: str) -> Words:
@@ -131,25 +138,29 @@ def retrieve(index: Index, words: Words, threshold: float) -> Iterator[tuple[int
     pairs = np.unique(stretch * n_terms + at[rare])
     stretch, term = np.divmod(pairs, n_terms)
     n_blocks = int(index.block.max()) + 1
-    runs = _runs(index.first_block, term)
-    where = np.repeat(stretch, index.first_block[term + 1] - index.first_block[term]) * n_blocks + index.block[runs]
-    bound = np.bincount(where, index.block_max[runs], minlength=int(stretches.sum()) * n_blocks).reshape(-1, n_blocks)
-    # A passage is a stretch and the next one of its text.
     text_of = np.repeat(np.arange(len(sizes)), stretches)
-    followed = np.flatnonzero(text_of[1:] == text_of[:-1])
-    both = bound.copy()
-    both[followed] += bound[followed + 1]
-    open_ = both + index.common >= threshold - 1e-9
-    for p in np.flatnonzero(open_.any(1)).tolist():
-        t = int(text_of[p])
-        a = int(words.first[t]) + (p - int(base[t])) * STRIDE
-        b = min(a + 2 * STRIDE, int(words.first[t + 1]))
-        terms = np.unique(at[a:b][known[a:b]])
-        runs = _runs(index.first, terms)
-        runs = runs[open_[p][index.part[runs] // BLOCK_ITEMS]]
-        scores = np.bincount(index.part[runs], index.weight[runs])
-        for i in np.flatnonzero(scores >= threshold - 1e-9).tolist():
-            yield t, a, b, i, float(scores[i])
+    height = max(1, BOUNDS // n_blocks)
+    for low in range(0, len(text_of), height):
+        # One stretch more, as a passage is a stretch and the next one of its text.
+        high = min(low + height, len(text_of))
+        some = slice(*np.searchsorted(stretch, [low, high + 1]))
+        runs = _runs(index.first_block, term[some])
+        where = np.repeat(stretch[some] - low, index.first_block[term[some] + 1] - index.first_block[term[some]]) * n_blocks + index.block[runs]
+        bound = np.bincount(where, index.block_max[runs], minlength=(high + 1 - low) * n_blocks).reshape(-1, n_blocks)
+        both = bound[: high - low].copy()
+        followed = np.flatnonzero(text_of[low + 1 : high + 1] == text_of[low:high][: len(text_of) - low - 1])
+        both[followed] += bound[followed + 1]
+        open_ = both + index.common >= threshold - 1e-9
+        for p in np.flatnonzero(open_.any(1)).tolist():
+            t = int(text_of[low + p])
+            a = int(words.first[t]) + (low + p - int(base[t])) * STRIDE
+            b = min(a + 2 * STRIDE, int(words.first[t + 1]))
+            terms = np.unique(at[a:b][known[a:b]])
+            runs = _runs(index.first, terms)
+            runs = runs[open_[p][index.part[runs] // BLOCK_ITEMS]]
+            scores = np.bincount(index.part[runs], index.weight[runs])
+            for i in np.flatnonzero(scores >= threshold - 1e-9).tolist():
+                yield t, a, b, i, float(scores[i])
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> float:

@@ -23,10 +23,10 @@ def table(spark, texts):
     return spark.createDataFrame([(i, t, "x", "y") for i, t in texts], DOCS)
 
 
-@pytest.fixture(params=[(5000, 10_000), (20, 30)])
+@pytest.fixture(params=[(5000, 10**6), (20, 100)])
 def sizes(request, monkeypatch):
     monkeypatch.setattr(sequence_model, "SPOKEN_WORDS", request.param[0])
-    monkeypatch.setattr(sequence_model, "KNOWN_WORDS", request.param[1])
+    monkeypatch.setattr(sequence_model, "KNOWN_SHARE", request.param[1])
     monkeypatch.setattr(sequence_model, "STRETCH", 16)
 
 
@@ -34,7 +34,7 @@ def test_scores_are_exact_likelihoods(spark, sizes):
     rng = random.Random(2)
     learned = [(i, text(rng)) for i in range(80)]
     asked = [*learned[:20], (100, "New words C1 c1"), (101, None), (102, ""), (102, " "), (None, "c1"), (103, text(rng, 500))]
-    model = train(table(spark, learned), states=3, passes=(1, 1, 1))
+    model = train(table(spark, learned), states=3, passes=(16, 16, 16))
     counts = Counter(w for _, t in learned for w in [*t.lower().split(), "</s>"])
     total = counts.total() + 0.1 * (len(counts) + 1)
     rows = {w: n for w, n in zip(*spoken_rows(model, counts))}
@@ -66,7 +66,7 @@ def spoken_rows(model, counts):
 def test_kinds_of_text_are_learned(spark):
     rng = random.Random(3)
     texts = [(i, text(rng, 60) if i % 2 else text(rng, 60).replace("a", "b")) for i in range(400)]
-    model = train(table(spark, texts[:300]), states=4, passes=(1,) * 12)
+    model = train(table(spark, texts[:300]), states=4, passes=(16,) * 12)
     scored = score_texts(table(spark, texts[300:]), model).collect()
     assert all(r.score > r.base_score + 7 for r in scored)
 
