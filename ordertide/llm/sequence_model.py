@@ -28,12 +28,17 @@ from ordertide.llm.words import blocks, word_hashes
 STATES = 8
 #: Words with a probability of their own in each state.
 SPOKEN_WORDS = 20_000
-#: Words whose counts every task knows; those of rarer words are joined.
-KNOWN_WORDS = 500_000
+#: Every task knows the counts of words that make up at least one in so many tokens, so of no more words than that.
+#: The counts of rarer words are joined.
+KNOWN_SHARE = 1_000_000
 #: Texts are cut into stretches of so many words, which are worked on side by side.
 STRETCH = 128
-#: Every how many-th stretch each pass of training reads.  The first passes only find out what the states stand for.
-PASSES = (16,) * 10 + (1, 1)
+#: Words after which the forward recursion is scaled; the product of so many probabilities is far above the least double.
+RESCALE = 8
+#: Stretches are dealt out to so many parts.
+PARTS = 16
+#: How many parts each pass of training reads.  The first passes only find out what the states stand for.
+PASSES = (1,) * 8 + (PARTS, PARTS)
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _UNSEEN = 0.1
@@ -129,7 +134,7 @@ def train(docs: DataFrame, states: int = STATES, passes: tuple[int, ...] = PASSE
     """
     table = materialize(count_words(docs), "word-counts")
     total = table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    common = table.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    common = table.where(F.col("n") * KNOWN_SHARE >= total["n"]).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
     spoken = np.minimum(np.arange(len(words)), SPOKEN_WORDS)
     own = min(len(words), SPOKEN_WORDS)
@@ -145,23 +150,25 @@ def train(docs: DataFrame, states: int = STATES, passes: tuple[int, ...] = PASSE
         np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emits / emits.sum(0), float(shared),
     )
 
+    fixed = model._replace(table=None)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in blocks(batch.column("text")):
                 hashes, first = _tokens(data, offsets)
-                lists = [known(hashes)[0].astype(np.int32), first.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in lists], names=["spoken", "first"])
-
-    fixed = model._replace(table=None)
-
-    def known(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _known(fixed, hashes)
-
-    coded = materialize(docs.select("text").mapInArrow(encode, "spoken array<int>, first array<int>"), "coded-texts")
+                spoken = _known(fixed, hashes)[0].astype(np.int32)
+                _, begin, size = _stretches(first)
+                for part in range(min(PARTS, len(size))):
+                    n, at = size[part::PARTS], begin[part::PARTS]
+                    mine = spoken[np.arange(n.sum()) + np.repeat(at - (np.cumsum(n) - n), n)]
+                    columns = [pa.array([part]), pa.array([n.astype(np.int32).tobytes()]), pa.array([mine.tobytes()])]
+                    yield pa.RecordBatch.from_arrays(columns, names=["part", "size", "spoken"])
+
+    coded = materialize(docs.select("text").mapInArrow(encode, "part long, size binary, spoken binary"), "coded-texts")
     columns = [f"s{k}" for k in range(states)]
-    for number, every in enumerate(passes):
-        found = _add_up(coded, model._replace(table=None, words=None, counts=None, spoken=None), every, number, columns)
+    for number, parts in enumerate(passes):
+        some = coded.where(F.pmod(F.col("part") - number, F.lit(PARTS)) < parts)
+        found = _add_up(some, model._replace(table=None, words=None, counts=None, spoken=None), columns)
         if not found["emits"].sum():
             continue
         # One count per word is spread like the corpus, so that each state can say every word.
@@ -172,23 +179,22 @@ def train(docs: DataFrame, states: int = STATES, passes: tuple[int, ...] = PASSE
     return model
 
 
-def _add_up(coded: DataFrame, model: SequenceModel, every: int, number: int, columns: list[str]) -> dict[str, np.ndarray]:
-    """One pass: the expected counts of every so many-th stretch, summed over all tasks."""
+def _add_up(coded: DataFrame, model: SequenceModel, columns: list[str]) -> dict[str, np.ndarray]:
+    """One pass: the expected counts of coded stretches, summed over all tasks."""
     shapes = {"emits": model.emits.shape, "moves": model.moves.shape, "start": (1, len(columns))}
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {name: np.zeros(shape) for name, shape in shapes.items()}
         for batch in batches:
-            for spoken, first in zip(batch.column("spoken"), batch.column("first"), strict=True):
-                _, begin, size = _stretches(first.values.to_numpy())
-                begin, size = begin[number % every :: every], size[number % every :: every]
-                if len(begin):
-                    _expect(spoken.values.to_numpy(), begin, size, model, sums)
+            # Some rows at once, so that each step of the recursion has enough to do.
+            for at in range(0, batch.num_rows, PARTS):
+                sizes, spoken = (np.frombuffer(b"".join(batch.column(c).slice(at, PARTS).to_pylist()), np.int32) for c in ("size", "spoken"))
+                _expect(spoken, np.cumsum(sizes) - sizes, sizes, model, sums)
         rows = np.concatenate([sums[name] for name in shapes])
         some = np.flatnonzero(rows.sum(1))
         yield pa.RecordBatch.from_arrays([pa.array(some), *[pa.array(rows[some, k]) for k in range(len(columns))]], names=["row", *columns])
 
-    sums = coded.mapInArrow(expect, ", ".join(["row long", *[f"{c} double" for c in columns]]))
+    sums = coded.select("size", "spoken").mapInArrow(expect, ", ".join(["row long", *[f"{c} double" for c in columns]]))
     found = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()  # a row per spoken word and state
     rows = np.zeros((sum(s[0] for s in shapes.values()), len(columns)))
     rows[found["row"].to_numpy(np.int64)] = found[columns].to_numpy()
@@ -209,9 +215,11 @@ def _likelihood(spoken: np.ndarray, first: np.ndarray, model: SequenceModel) ->
     for t, n in enumerate(active):
         on = order[:n]
         now = (way[:n] @ model.moves) * model.emits[spoken[begin[on] + t]][:, None, :]
-        total = now.sum((1, 2))
-        way[:n] = now / total[:, None, None]
-        scale[on] += np.log10(total)
+        way[:n] = now
+        if t % RESCALE == RESCALE - 1:
+            total = now.sum((1, 2))
+            way[:n] /= total[:, None, None]
+            scale[on] += np.log10(total)
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     out = np.bincount(text, scale, len(first) - 1)
