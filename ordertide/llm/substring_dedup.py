@@ -2,11 +2,12 @@
 
 A byte goes if it lies in a string of ``length`` bytes that also starts in a document with a smaller id.
 
-1. In every such string, the 16-byte gram with the smallest hash is its anchor.  Equal strings have equal anchors, so only
+1. Of equal texts only the first takes part; the others go as a whole.
+2. In every such string, the 16-byte gram with the smallest hash is its anchor.  Equal strings have equal anchors, so only
    strings around anchors that several documents share can repeat.
-2. All strings with the same anchor occurrence overlap in one short excerpt.  Equal excerpts are merged, and keep
+3. All strings with the same anchor occurrence overlap in one short excerpt.  Equal excerpts are merged, and keep
    their smallest document.
-3. The excerpts of an anchor are sorted by a suffix array; neighbours that agree in ``length`` bytes are one
+4. Parts of an anchor's excerpts that share a longer anchor too are sorted by a suffix array; neighbours that agree in ``length`` bytes are one
    string, whose first document is the smallest of them.  The strings of anchors with very many excerpts are grouped one by one instead.
 """
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.scratch import materialize
+from ordertide.llm.scratch import discard, materialize
 from ordertide.llm.suffix_arrays import suffix_array
 from ordertide.llm.words import blocks, mix
 
@@ -34,22 +35,27 @@ SORTED_BYTES = 50_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _least_grams(data: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """For each string of ``length`` bytes: the smallest hash of the ``gram``-byte grams in it."""
+    grams = data[: len(data) - gram + 1].astype(np.uint64)
+    for j in range(1, gram):
+        grams = grams * _BASE + data[j : len(data) - gram + 1 + j]
+    grams = mix(grams)
+    window = length - gram + 1
+    least, reach = grams, 1
+    while reach * 2 <= window:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    return np.minimum(least[: len(least) - (window - reach)], least[window - reach :])
+
+
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For one text: hash of each anchor, first string that has it, and number of such strings."""
     n = len(data) - length + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
         return none, none, none
-    grams = data[: len(data) - GRAM + 1].astype(np.uint64)
-    for j in range(1, GRAM):
-        grams = grams * _BASE + data[j : len(data) - GRAM + 1 + j]
-    grams = mix(grams)
-    window = length - GRAM + 1
-    least, reach = grams, 1
-    while reach * 2 <= window:
-        least = np.minimum(least[:-reach], least[reach:])
-        reach *= 2
-    least = np.minimum(least[: len(least) - (window - reach)], least[window - reach :])
+    least = _least_grams(data, length, min(GRAM, length))
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     runs = np.diff(np.concatenate([first, [n]]))
     # Repetitive text keeps one anchor for long; its excerpts are cut, so that they stay short.
@@ -59,6 +65,27 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return least[first].view(np.int64), first, np.minimum(STRINGS, runs - nth * STRINGS)
 
 
+def _open_parts(excerpts: list[tuple[int, int, bytes, int]], length: int) -> list[tuple[int, int, int]]:
+    """(excerpt, begin, end) of the parts whose strings may also be in another excerpt.
+
+    Equal strings have equal anchors for any size of gram, so anchors of most of a string's length leave little to sort.
+    """
+    sizes = np.array([len(e[2]) for e in excerpts])
+    ends = np.cumsum(sizes)
+    least = _least_grams(np.frombuffer(b"".join(e[2] for e in excerpts), np.uint8), length, length * 4 // 5)
+    owner = np.repeat(np.arange(len(excerpts)), sizes)[: len(least)]
+    at = np.flatnonzero(np.arange(len(least)) + length <= ends[owner])
+    at = at[np.argsort(least[at], kind="stable")]
+    starts = np.flatnonzero(np.concatenate([[True], least[at[1:]] != least[at[:-1]]]))
+    stops = np.append(starts[1:], len(at))
+    several = owner[at[starts]] != owner[at[stops - 1]]
+    at = np.sort(at[np.repeat(several, stops - starts)])
+    found, first = np.unique(owner[at], return_index=True)
+    last = np.append(first[1:], len(at))[: len(found)] - 1
+    begins = (ends - sizes)[found]
+    return list(zip(found.tolist(), (at[first] - begins).tolist(), (at[last] - begins + length).tolist(), strict=True))
+
+
 def _sort_excerpts(excerpts: list[tuple[int, int, bytes, int]], length: int) -> list[list[int]]:
     """For (anchor, key, bytes, document): the smallest document that holds each string of each excerpt."""
     text = b"".join(e[2] for e in excerpts)
@@ -93,7 +120,9 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     ``docs`` has unique, non-null doc_id and text; rows without either are ignored, and so are texts under ``length`` bytes.
     """
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text <> ''")
+    every = docs.select("doc_id", "text").where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}")
+    firsts = materialize(every.groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "first-copies")
+    texts = every.join(firsts, "doc_id", "left_semi")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,12 +142,16 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                 ids = pa.array([batch.column("doc_id")[i].as_py()] * len(start), pa.int64())
                 yield pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", "anchor", "start", "piece"])
 
-    def first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def older_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[int, int, bytes, int]] = []
 
         def solve(rows: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
-            firsts = pa.array(_sort_excerpts(rows, length), pa.list_(pa.int64()))
-            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), firsts], names=["anchor", "key", "firsts"])
+            parts = _open_parts(rows, length)
+            firsts = _sort_excerpts([(*rows[k][:2], rows[k][2][a:b], rows[k][3]) for k, a, b in parts], length)
+            old = [[a + i for i, doc in enumerate(f) if doc < rows[k][3]] for (k, a, _), f in zip(parts, firsts, strict=True)]
+            rows = [rows[k] for k, *_ in parts]
+            columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(old, pa.list_(pa.int32()))]
+            return pa.RecordBatch.from_arrays(columns, names=["anchor", "key", "old"])
 
         size = 0
         for batch in batches:
@@ -133,25 +166,32 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     found = materialize(texts.mapInArrow(find, "doc_id long, anchor long, start int, n int"), "anchors")
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    shared = materialize(shared, "shared-anchors")
     places = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("places"))
+    places = materialize(places, "places")
+    discard(found, shared)
     pieces = texts.join(places, "doc_id").mapInArrow(excerpt, "doc_id long, anchor long, start int, piece binary")
     pieces = materialize(pieces.withColumn("key", F.xxhash64("piece")), "excerpts")
-
-    merged = materialize(pieces.groupBy("anchor", "key").agg(F.min("doc_id").alias("holder"), F.first("piece").alias("piece")), "merged")
-    sizes = merged.groupBy("anchor").count().where("count > 1")
-    few, many = (merged.join(sizes.where(c).select("anchor"), "anchor") for c in (f"count <= {EXCERPTS}", f"count > {EXCERPTS}"))
-    # An anchor with one excerpt has nothing to compare; its strings first stand with the excerpt's holder.
-    sorted_ = few.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(first_holders, "anchor long, key long, firsts array<long>")
+    discard(places)
+
+    merged = pieces.groupBy("anchor", "key", "piece").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
+    merged = materialize(merged, "merged")
+    spots = materialize(pieces.select("doc_id", "anchor", "key", "start", F.length("piece").alias("size")), "spots")
+    discard(pieces)
+    # Which strings of an excerpt an older document than the excerpt's holder has.  An anchor with one excerpt has none.
+    sizes = materialize(merged.groupBy("anchor").count().where("count > 1"), "anchor-sizes")
+    few, many = (merged.select("anchor", "key", "piece", "holder").join(sizes.where(c).select("anchor"), "anchor") for c in (f"count <= {EXCERPTS}", f"count > {EXCERPTS}"))
+    sorted_ = few.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(older_strings, "anchor long, key long, old array<int>")
+    sorted_ = materialize(sorted_.where("size(old) > 0"), "older-strings")
     strings = many.select("anchor", "key", "holder", F.posexplode(F.expr(f"transform(sequence(1, length(piece) - {length - 1}), i -> substring(piece, i, {length}))")).alias("nth", "string"))
     least = strings.groupBy("string").agg(F.min("holder").alias("least"))
-    grouped = strings.join(least, "string").groupBy("anchor", "key").agg(F.array_sort(F.collect_list(F.struct("nth", "least"))).alias("s"))
-    firsts = sorted_.unionByName(grouped.select("anchor", "key", F.col("s.least").alias("firsts")))
+    grouped = strings.join(least, "string").where("least < holder").groupBy("anchor", "key").agg(F.collect_list("nth").alias("old"))
+    older = sorted_.unionByName(materialize(grouped, "older-strings"))
 
-    held = merged.select("anchor", "key", "holder").join(firsts, ["anchor", "key"], "left")
-    old = F.transform(F.col("firsts"), lambda x: x < F.col("doc_id"))
-    rows = pieces.select("doc_id", "anchor", "key", "start", F.length("piece").alias("size")).join(held, ["anchor", "key"])
+    held = merged.select("anchor", "key", "holder", "last").join(older, ["anchor", "key"], "left").where("holder < last OR old IS NOT NULL")
+    rows = spots.join(held, ["anchor", "key"])
     whole = F.array(F.struct("start", (F.col("start") + F.col("size")).alias("end")))
-    single = F.transform(F.filter(F.transform(old, lambda x, i: F.struct(x.alias("old"), i.alias("i"))), lambda x: x["old"]), lambda x: F.struct((F.col("start") + x["i"]).alias("start"), (F.col("start") + x["i"] + length).alias("end")))
+    single = F.transform("old", lambda i: F.struct((F.col("start") + i).alias("start"), (F.col("start") + i + length).alias("end")))
     gone = F.when(F.col("holder") < F.col("doc_id"), whole).otherwise(single)
     ranges = rows.select("doc_id", gone.alias("gone")).where("size(gone) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("gone")).alias("gone"))
 
@@ -168,7 +208,12 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, spans_type)], names=["doc_id", "spans"])
 
-    return ranges.mapInArrow(merge, "doc_id long, spans array<struct<start:int,end:int>>")
+    merged_ranges = ranges.mapInArrow(merge, "doc_id long, spans array<struct<start:int,end:int>>")
+    copies = every.join(firsts, "doc_id", "left_anti").groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("end"))
+    spans = merged_ranges.unionByName(copies.select("doc_id", F.array(F.struct(F.lit(0).alias("start"), "end")).alias("spans")))
+    spans = materialize(spans, "repeated-spans")
+    discard(firsts, spots, merged, sizes)
+    return spans
 
 
 def dedupe_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
