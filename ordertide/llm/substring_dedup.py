@@ -32,14 +32,19 @@ EXCERPTS = 2_000
 #: Bytes that go into one suffix array, apart from an anchor's own excerpts.
 SORTED_BYTES = 50_000
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = np.array([0x9E3779B97F4A7C15], np.uint64)
 
 
 def _least_grams(data: np.ndarray, length: int, gram: int) -> np.ndarray:
     """For each string of ``length`` bytes: the smallest hash of the ``gram``-byte grams in it."""
-    grams = data[: len(data) - gram + 1].astype(np.uint64)
-    for j in range(1, gram):
-        grams = grams * _BASE + data[j : len(data) - gram + 1 + j]
+    # Hashes of twice as many bytes come from two hashes next to each other.
+    grams, size, base = data.astype(np.uint64), 1, _BASE
+    for bit in f"{gram:b}"[1:]:
+        grams = grams[:-size] * base + grams[size:]
+        size, base = size * 2, base * base
+        if bit == "1":
+            grams = grams[:-1] * _BASE + data[size:]
+            size, base = size + 1, base * _BASE
     grams = mix(grams)
     window = length - gram + 1
     least, reach = grams, 1
@@ -49,30 +54,37 @@ def _least_grams(data: np.ndarray, length: int, gram: int) -> np.ndarray:
     return np.minimum(least[: len(least) - (window - reach)], least[window - reach :])
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For one text: hash of each anchor, first string that has it, and number of such strings."""
-    n = len(data) - length + 1
-    if n <= 0:
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For a block of texts: text and hash of each anchor, its first string in the text, and the number of such strings."""
+    strings = np.maximum(np.diff(offsets) - length + 1, 0)
+    if not strings.any():
         none = np.zeros(0, np.int64)
-        return none, none, none
+        return none, none, none, none
     least = _least_grams(data, length, min(GRAM, length))
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    runs = np.diff(np.concatenate([first, [n]]))
+    new = np.concatenate([[True], least[1:] != least[:-1], [True]])
+    # Strings that reach into the next text belong to none.
+    new[offsets[:-1][strings > 0]] = new[(offsets[:-1] + strings)[strings > 0]] = True
+    first = np.flatnonzero(new)
+    first, runs = first[:-1], np.diff(first)
+    text = np.searchsorted(offsets, first, "right") - 1
+    inside = first - offsets[text] < strings[text]
+    text, first, runs = text[inside], first[inside], runs[inside]
     # Repetitive text keeps one anchor for long; its excerpts are cut, so that they stay short.
     parts = -(-runs // STRINGS)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    first, runs = np.repeat(first, parts) + nth * STRINGS, np.repeat(runs, parts)
-    return least[first].view(np.int64), first, np.minimum(STRINGS, runs - nth * STRINGS)
+    text, first, runs = (np.repeat(x, parts) for x in (text, first, runs))
+    first = first + nth * STRINGS
+    return text, least[first].view(np.int64), first - offsets[text], np.minimum(STRINGS, runs - nth * STRINGS)
 
 
-def _open_parts(excerpts: list[tuple[int, int, bytes, int]], length: int) -> list[tuple[int, int, int]]:
+def _open_parts(excerpts: list[bytes], length: int) -> list[tuple[int, int, int]]:
     """(excerpt, begin, end) of the parts whose strings may also be in another excerpt.
 
     Equal strings have equal anchors for any size of gram, so anchors of most of a string's length leave little to sort.
     """
-    sizes = np.array([len(e[2]) for e in excerpts])
+    sizes = np.array([len(e) for e in excerpts])
     ends = np.cumsum(sizes)
-    least = _least_grams(np.frombuffer(b"".join(e[2] for e in excerpts), np.uint8), length, length * 4 // 5)
+    least = _least_grams(np.frombuffer(b"".join(excerpts), np.uint8), length, length * 4 // 5)
     owner = np.repeat(np.arange(len(excerpts)), sizes)[: len(least)]
     at = np.flatnonzero(np.arange(len(least)) + length <= ends[owner])
     at = at[np.argsort(least[at], kind="stable")]
@@ -86,32 +98,17 @@ def _open_parts(excerpts: list[tuple[int, int, bytes, int]], length: int) -> lis
     return list(zip(found.tolist(), (at[first] - begins).tolist(), (at[last] - begins + length).tolist(), strict=True))
 
 
-def _sort_excerpts(excerpts: list[tuple[int, int, bytes, int]], length: int) -> list[list[int]]:
-    """For (anchor, key, bytes, document): the smallest document that holds each string of each excerpt."""
-    text = b"".join(e[2] for e in excerpts)
-    owner, left = [], []
-    for k, e in enumerate(excerpts):
-        owner += [k] * len(e[2])
-        left += range(len(e[2]), 0, -1)
-    out = [[e[3]] * (len(e[2]) - length + 1) for e in excerpts]
-    group: list[int] = []
-    before = None
-
-    def close() -> None:
-        if len(group) > 1:
-            least = min(excerpts[owner[i]][3] for i in group)
-            for i in group:
-                out[owner[i]][len(excerpts[owner[i]][2]) - left[i]] = least
-        group.clear()
-
-    for i in suffix_array(text):
-        if left[i] < length:
-            continue
-        if (string := text[i : i + length]) != before:
-            close()
-            before = string
-        group.append(i)
-    close()
+def _first_holders(text: bytes, left: np.ndarray, holder: np.ndarray, length: int) -> np.ndarray:
+    """For each byte of joined excerpts: the smallest holder of the string that starts there, or its own where none fits.
+
+    ``left`` has the bytes from each byte to its excerpt's end, ``holder`` its excerpt's document.
+    """
+    order = np.array(suffix_array(text))
+    order = order[left[order] >= length]
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)[order]
+    starts = np.flatnonzero(np.concatenate([[True], (strings[1:] != strings[:-1]).any(axis=1)]))
+    out = holder.copy()
+    out[order] = np.repeat(np.minimum.reduceat(holder[order], starts), np.diff(np.append(starts, len(order))))
     return out
 
 
@@ -127,9 +124,9 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in blocks(batch.column("text")):
-                found = [anchors(data[a:b], length) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-                ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(first, first + len(found)), [len(f[0]) for f in found])))
-                columns = [pa.array(np.concatenate([f[j] for f in found]), t) for j, t in enumerate((pa.int64(), pa.int32(), pa.int32()))]
+                text, *found = anchors(data, offsets, length)
+                ids = batch.column("doc_id").take(pa.array(first + text))
+                columns = [pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int32(), pa.int32()), strict=True)]
                 yield pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", "anchor", "start", "n"])
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +143,20 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         waiting: list[tuple[int, int, bytes, int]] = []
 
         def solve(rows: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
-            parts = _open_parts(rows, length)
-            firsts = _sort_excerpts([(*rows[k][:2], rows[k][2][a:b], rows[k][3]) for k, a, b in parts], length)
-            old = [[a + i for i, doc in enumerate(f) if doc < rows[k][3]] for (k, a, _), f in zip(parts, firsts, strict=True)]
+            parts = _open_parts([r[2] for r in rows], length)
+            old, ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
+            if parts:
+                of, begin, end = np.array(parts).T
+                ends = np.concatenate([[0], np.cumsum(end - begin)])
+                place = np.arange(ends[-1])
+                holder = np.repeat([rows[k][3] for k in of], end - begin)
+                firsts = _first_holders(b"".join(rows[k][2][a:b] for k, a, b in parts), np.repeat(ends[1:], end - begin) - place, holder, length)
+                found = np.flatnonzero(firsts < holder)
+                old = (place - np.repeat(ends[:-1] - begin, end - begin))[found]
+                ends = np.searchsorted(found, ends)
             rows = [rows[k] for k, *_ in parts]
-            columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(old, pa.list_(pa.int32()))]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(old, pa.int32()))
+            columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), lists]
             return pa.RecordBatch.from_arrays(columns, names=["anchor", "key", "old"])
 
         size = 0
