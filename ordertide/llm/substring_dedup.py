@@ -161,6 +161,10 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
         size = 0
         for batch in batches:
+            # An anchor with one excerpt has nothing to compare; at a batch's ends, its neighbour may be in the next one.
+            anchor = batch.column("anchor").to_numpy()
+            differs = np.concatenate([[False], anchor[1:] != anchor[:-1], [False]])
+            batch = batch.filter(pa.array(~(differs[:-1] & differs[1:])))
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "key", "piece", "holder")), strict=True):
                 if size >= SORTED_BYTES and row[0] != waiting[-1][0]:
                     yield solve(waiting)
@@ -184,9 +188,11 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     merged = materialize(merged, "merged")
     spots = materialize(pieces.select("doc_id", "anchor", "key", "start", F.length("piece").alias("size")), "spots")
     discard(pieces)
-    # Which strings of an excerpt an older document than the excerpt's holder has.  An anchor with one excerpt has none.
-    sizes = materialize(merged.groupBy("anchor").count().where("count > 1"), "anchor-sizes")
-    few, many = (merged.select("anchor", "key", "piece", "holder").join(sizes.where(c).select("anchor"), "anchor") for c in (f"count <= {EXCERPTS}", f"count > {EXCERPTS}"))
+    # Which strings of an excerpt an older document than the excerpt's holder has.  Anchors with many excerpts leave before the
+    # others are dealt out by anchor, so that no task gets a very large group.
+    large = materialize(merged.groupBy("anchor").count().where(f"count > {EXCERPTS}").select("anchor"), "large-anchors")
+    held_by = merged.select("anchor", "key", "piece", "holder")
+    few, many = held_by.join(large, "anchor", "left_anti"), held_by.join(large, "anchor")
     sorted_ = few.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(older_strings, "anchor long, key long, old array<int>")
     sorted_ = materialize(sorted_.where("size(old) > 0"), "older-strings")
     strings = many.select("anchor", "key", "holder", F.posexplode(F.expr(f"transform(sequence(1, length(piece) - {length - 1}), i -> substring(piece, i, {length}))")).alias("nth", "string"))
@@ -215,10 +221,11 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, spans_type)], names=["doc_id", "spans"])
 
     merged_ranges = ranges.mapInArrow(merge, "doc_id long, spans array<struct<start:int,end:int>>")
-    copies = every.join(firsts, "doc_id", "left_anti").groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("end"))
+    sizes = every.select("doc_id", F.octet_length("text").alias("end"))
+    copies = sizes.join(firsts, "doc_id", "left_anti").groupBy("doc_id").agg(F.max("end").alias("end"))
     spans = merged_ranges.unionByName(copies.select("doc_id", F.array(F.struct(F.lit(0).alias("start"), "end")).alias("spans")))
     spans = materialize(spans, "repeated-spans")
-    discard(firsts, spots, merged, sizes)
+    discard(firsts, spots, merged, large)
     return spans
 
 
