@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts in a document with a smaller id.
 
 1. Of equal texts only the first takes part; the others go as a whole.
-2. In every such string, the 16-byte gram with the smallest hash is its anchor.  Equal strings have equal anchors, so only
+2. In every such string, the 24-byte gram with the smallest hash is its anchor.  Equal strings have equal anchors, so only
    strings around anchors that several documents share can repeat.
 3. All strings with the same anchor occurrence overlap in one short excerpt.  Equal excerpts are merged, and keep
    their smallest document.
@@ -17,14 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.scratch import discard, materialize
 from ordertide.llm.suffix_arrays import suffix_array
 from ordertide.llm.words import blocks, mix
 
-GRAM = 16
+#: Bytes of an anchor.  Shorter ones are fewer, but in large tables many of them meet by chance.
+GRAM = 24
+#: Ids of copies that are sent to every task; with more, the texts are shuffled to leave the copies out.
+SENT_COPIES = 2_000_000
 #: Strings that one excerpt covers at most.
 STRINGS = 64
 #: Distinct excerpts of one anchor that a task sorts; beyond it, Spark groups their strings.
@@ -118,8 +121,12 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     ``docs`` has unique, non-null doc_id and text; rows without either are ignored, and so are texts under ``length`` bytes.
     """
     every = docs.select("doc_id", "text").where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}")
-    firsts = materialize(every.groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "first-copies")
-    texts = every.join(firsts, "doc_id", "left_semi")
+    sizes = materialize(every.select("doc_id", F.octet_length("text").alias("end"), F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
+    firsts = sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    copies = materialize(sizes.join(firsts, "doc_id", "left_anti").groupBy("doc_id").agg(F.max("end").alias("end")), "copies")
+    discard(sizes)
+    copied = copies.select("doc_id")
+    texts = every.join(F.broadcast(copied) if copies.count() <= SENT_COPIES else copied, "doc_id", "left_anti")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,13 +181,11 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         if waiting:
             yield solve(waiting)
 
-    found = materialize(texts.mapInArrow(find, "doc_id long, anchor long, start int, n int"), "anchors")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    shared = materialize(shared, "shared-anchors")
-    places = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("places"))
-    places = materialize(places, "places")
-    discard(found, shared)
-    pieces = texts.join(places, "doc_id").mapInArrow(excerpt, "doc_id long, anchor long, start int, piece binary")
+    found = texts.mapInArrow(find, "doc_id long, anchor long, start int, n int")
+    holders = Window.partitionBy("anchor")
+    shared = found.withColumns({"a": F.min("doc_id").over(holders), "b": F.max("doc_id").over(holders)}).where("a < b")
+    places = materialize(shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("places")), "places")
+    pieces = every.join(places, "doc_id").mapInArrow(excerpt, "doc_id long, anchor long, start int, piece binary")
     pieces = materialize(pieces.withColumn("key", F.xxhash64("piece")), "excerpts")
     discard(places)
 
@@ -221,11 +226,9 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, spans_type)], names=["doc_id", "spans"])
 
     merged_ranges = ranges.mapInArrow(merge, "doc_id long, spans array<struct<start:int,end:int>>")
-    sizes = every.select("doc_id", F.octet_length("text").alias("end"))
-    copies = sizes.join(firsts, "doc_id", "left_anti").groupBy("doc_id").agg(F.max("end").alias("end"))
     spans = merged_ranges.unionByName(copies.select("doc_id", F.array(F.struct(F.lit(0).alias("start"), "end")).alias("spans")))
     spans = materialize(spans, "repeated-spans")
-    discard(firsts, spots, merged, large)
+    discard(copies, spots, merged, large)
     return spans
 
 
